@@ -13,6 +13,7 @@ from headline_analytics.operators import features as feat
 from headline_analytics.operators.auc import area_under_roc as auc_frame
 from headline_analytics.operators.auc import exact_auc
 from headline_analytics.sources.corpus import LABELS, labelled_corpus as usable, rejected_corpus_rows
+from headline_analytics.plans.sql_fragments import strip as sql_strip
 from headline_analytics.tables import new_run_dir, read_table
 
 
@@ -167,3 +168,31 @@ def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
            int(lr.coefficients.numNonzeros()), float(history[-1]) if history else None,
            float(summary.areaUnderROC))
     return spark.createDataFrame([row], FIT_SCHEMA)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_USABLE = f"""(SELECT text_id, text, label_str FROM labelled_headlines
+  WHERE text IS NOT NULL AND {sql_strip('text')} <> '' AND label_str IN ('Positive', 'Negative'))"""
+
+LABELLED_CORPUS_SQL = f"SELECT * FROM {_USABLE}"
+
+INDEX_LABELS_SQL = """
+SELECT label_str, count(*) AS n,
+       CASE label_str WHEN 'Negative' THEN 0 WHEN 'Positive' THEN 1 END::INT AS label_index
+FROM labelled_headlines WHERE label_str IS NOT NULL GROUP BY label_str
+"""
+
+TOKENIZE_TITLES_SQL = """
+SELECT text_id, regexp_extract_all(lower(coalesce(text, '')), '[a-z0-9_]+') AS tokens FROM labelled_headlines
+"""
+
+AREA_UNDER_ROC_SQL = f"""
+WITH s AS (SELECT length(text) AS score, CASE WHEN label_str = 'Positive' THEN 1 ELSE 0 END AS label
+           FROM {_USABLE}),
+r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS r FROM s)
+SELECT sum(label) AS n_pos, sum(1 - label) AS n_neg,
+       CASE WHEN sum(label) > 0 AND sum(1 - label) > 0
+            THEN (sum(r * label) - sum(label) * (sum(label) + 1) / 2) / (sum(label) * sum(1 - label)) END AS auc
+FROM r
+"""

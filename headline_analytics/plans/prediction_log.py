@@ -11,6 +11,7 @@ from headline_analytics.operators import predictions as ops
 from headline_analytics.operators.counts import merge_counts, sentiment_counts, sentiment_split
 from headline_analytics.operators.snapshots import commit_snapshot, read_snapshot
 from headline_analytics.operators.topk import latest_predictions
+from headline_analytics.plans.sql_fragments import DISTINCT_LOG, parse_utc as sql_utc, sentiment as sql_sentiment, strip as sql_strip
 from headline_analytics.plans.topic import utc_day
 from headline_analytics.tables import new_run_dir, read_table
 
@@ -109,3 +110,78 @@ def latest_prediction_per_title(spark: SparkSession, folder: str) -> DataFrame:
 def top_terms_by_sentiment(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The `k` most frequent title terms among Positive and among Negative distinct rows."""
     return ops.top_terms(ops.distinct_predictions(_log(spark, folder)), k)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+DEDUP_PREDICTION_LOG_SQL = """
+SELECT title, source, url, prob, prediction, published_at, ingested_at, count(*) AS n_copies
+FROM prediction_log GROUP BY ALL
+"""
+
+DAILY_SENTIMENT_SHARE_SQL = f"""
+WITH t AS (SELECT {sql_utc('ingested_at')} AS ts, prediction FROM {DISTINCT_LOG})
+SELECT CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE prediction = 1) AS n_positive,
+       count(*) FILTER (WHERE prediction IS DISTINCT FROM 1) AS n_negative,
+       count(*) FILTER (WHERE prediction = 1) / count(*) AS share_positive
+FROM t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DASHBOARD_LATEST_FEED_SQL = f"""
+SELECT {sql_sentiment()} AS sentiment, title, source, url,
+       {sql_utc('published_at')} AS published_at, {sql_utc('ingested_at')} AS ingested_at
+FROM prediction_log
+ORDER BY {sql_utc('ingested_at')} DESC NULLS LAST, url ASC NULLS LAST, title ASC NULLS LAST
+LIMIT 50
+"""
+
+DASHBOARD_SENTIMENT_COUNTS_SQL = f"""
+SELECT sentiment, count(*) AS cnt FROM (
+  SELECT {sql_sentiment()} AS sentiment FROM prediction_log
+  ORDER BY {sql_utc('ingested_at')} DESC NULLS LAST, url ASC NULLS LAST, title ASC NULLS LAST
+  LIMIT 200)
+GROUP BY 1
+"""
+
+LABEL_PREDICTIONS_SQL = f"""
+SELECT {sql_sentiment()} AS sentiment, title, source, url, published_at, ingested_at FROM prediction_log
+"""
+
+PARSE_TIMES_SQL = f"""
+SELECT raw, {sql_utc('raw')} AS parsed FROM (
+  SELECT published_at AS raw FROM prediction_log UNION SELECT ingested_at FROM prediction_log)
+WHERE raw IS NOT NULL
+"""
+
+PROBABILITY_HISTOGRAM_SQL = """
+WITH p AS (SELECT prob[2] AS p FROM prediction_log WHERE len(prob) >= 2 AND prob[2] IS NOT NULL),
+c AS (SELECT least(floor(p * 10), 9)::INT AS bin, count(*) AS cnt FROM p GROUP BY 1)
+SELECT b.range::INT AS bin, b.range / 10 AS lower, (b.range + 1) / 10 AS upper, coalesce(c.cnt, 0) AS cnt
+FROM range(10) b LEFT JOIN c ON c.bin = b.range
+"""
+
+MEAN_POSITIVE_PROBABILITY_BY_SOURCE_SQL = f"""
+SELECT source, count(*) AS n, avg(prob[2]) AS mean_positive
+FROM {DISTINCT_LOG} WHERE len(prob) >= 2 AND prob[2] IS NOT NULL GROUP BY source
+"""
+
+SENTIMENT_BY_SOURCE_SQL = f"""
+SELECT source, count(*) FILTER (WHERE prediction = 1) AS n_positive,
+       count(*) FILTER (WHERE prediction IS DISTINCT FROM 1) AS n_negative,
+       count(*) FILTER (WHERE prediction = 1) / count(*) AS share_positive
+FROM {DISTINCT_LOG} GROUP BY source
+"""
+
+SENTIMENT_TOTALS_SQL = f"""
+SELECT {sql_sentiment()} AS sentiment, count(*) AS cnt FROM prediction_log GROUP BY 1
+"""
+
+LATEST_PREDICTION_PER_TITLE_SQL = f"""
+WITH k AS (SELECT {sql_strip('title')} AS title_key, title, url, prediction,
+                  {sql_utc('ingested_at')} AS ingested_at FROM prediction_log),
+r AS (SELECT *, row_number() OVER (PARTITION BY title_key ORDER BY ingested_at DESC NULLS LAST,
+                 url ASC NULLS LAST, title ASC NULLS LAST, prediction DESC NULLS LAST) AS rn
+      FROM k WHERE title_key IS NOT NULL AND title_key <> '')
+SELECT title_key, title, url, {sql_sentiment()} AS sentiment, ingested_at FROM r WHERE rn = 1
+"""

@@ -12,6 +12,7 @@ from headline_analytics.operators import clean
 from headline_analytics.operators.snapshots import commit_snapshot, read_optional, read_sidecar, read_snapshot
 from headline_analytics.operators.topk import newest_articles as newest
 from headline_analytics.plans.common import articles, sentiment_model
+from headline_analytics.plans.sql_fragments import articles_cte, first_per_title, strip as sql_strip
 from headline_analytics.sources import providers as prov
 from headline_analytics.tables import new_run_dir, read_table
 
@@ -230,3 +231,72 @@ def sentiment_by_search_term(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_headlines"),
                  F.count(F.when(F.col("prediction") == 1, 1)).alias("n_positive"),
                  F.count(F.when(F.col("prediction") != 1, 1)).alias("n_negative")))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+NEWSAPI_ARTICLES_SQL = f"""
+SELECT response_id, pos, title, description, source, url, published_at FROM {articles_cte('newsapi')}
+"""
+
+NEWSDATA_ARTICLES_SQL = f"""
+SELECT response_id, pos, title, description, source, url, published_at FROM {articles_cte('newsdata')}
+"""
+
+NORMALIZE_PROVIDER_RESPONSES_SQL = f"""
+SELECT response_id, pos, provider, title, description, source, url, published_at, fetched_at
+FROM {articles_cte()}
+"""
+
+RESPONSE_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT response_id, provider, http_status,
+         CASE WHEN coalesce(provider = 'newsdata', false) THEN 'newsdata' ELSE 'newsapi' END AS mapping,
+         coalesce(json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS parsed, body
+  FROM provider_responses),
+a AS (
+  SELECT *, json_extract(CASE WHEN parsed THEN body END,
+                         CASE WHEN mapping = 'newsdata' THEN '$.results' ELSE '$.articles' END) AS arr FROM r),
+items AS (
+  SELECT response_id, json_extract(arr, '$[' || i || ']') AS item, mapping
+  FROM (SELECT *, unnest(range(json_array_length(arr)::BIGINT)) AS i FROM a WHERE json_type(arr) = 'ARRAY'))
+SELECT a.response_id, a.provider, a.http_status, a.mapping, a.parsed,
+       coalesce(CASE WHEN json_type(a.arr) = 'ARRAY' THEN json_array_length(a.arr) END, 0)::INT AS n_items,
+       coalesce((SELECT count(*) FROM items WHERE items.response_id = a.response_id
+                 AND coalesce({sql_strip("items.item->>'$.title'")}, '') = ''), 0)::INT AS n_blank_titles,
+       coalesce((SELECT count(*) FROM items WHERE items.response_id = a.response_id
+                 AND coalesce(CASE WHEN items.mapping = 'newsdata' THEN items.item->>'$.pubDate'
+                                   ELSE items.item->>'$.publishedAt' END, '') = ''), 0)::INT AS n_default_dates
+FROM a
+"""
+
+SEARCH_ARTICLES_SQL = f"""
+SELECT response_id, pos, title, description, lang FROM {articles_cte(extra=', lang')}
+WHERE (contains(lower(title), 'technology') OR contains(lower(description), 'technology')) AND lang = 'en'
+"""
+
+DEDUP_TITLES_SQL = f"""
+SELECT title_key, response_id, pos, title, source, url, published_at FROM {first_per_title(articles_cte())}
+"""
+
+NEWEST_ARTICLES_SQL = f"""
+SELECT title_key, title, source, url, published_at FROM {first_per_title(articles_cte())}
+ORDER BY published_at DESC NULLS LAST, url ASC NULLS LAST, title ASC NULLS LAST LIMIT 50
+"""
+
+PROVIDER_TITLE_OVERLAP_SQL = f"""
+SELECT overlap, count(*) AS n_keys FROM (
+  SELECT title_key, CASE WHEN min(is_nd) = 1 THEN 'newsdata_only' WHEN max(is_nd) = 0 THEN 'newsapi_only'
+                         ELSE 'both' END AS overlap
+  FROM (SELECT {sql_strip('title')} AS title_key,
+               CASE WHEN provider = 'newsdata' THEN 1 ELSE 0 END AS is_nd FROM {articles_cte()})
+  WHERE title_key <> '' GROUP BY title_key)
+GROUP BY overlap
+"""
+
+MERGE_SEEN_TITLES_SQL = f"""
+SELECT title_key, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_min(url, (fetched_at, response_id, pos)) AS first_url, count(*) AS n_seen
+FROM (SELECT *, {sql_strip('title')} AS title_key FROM {articles_cte()}) WHERE title_key <> ''
+GROUP BY title_key
+"""

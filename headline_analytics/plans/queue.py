@@ -11,6 +11,7 @@ from headline_analytics.operators.counts import count_by_sentiment
 from headline_analytics.operators.topk import latest_predictions
 from headline_analytics.plans.common import sentiment_model
 from headline_analytics.sources.message_files import message_lines
+from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
 from headline_analytics.tables import new_run_dir, read_table
 
 QUEUED_OUT = ["file_name", "line_no", "title", "description", "source", "url",
@@ -55,3 +56,20 @@ def headline_sentiment_snapshot(spark: SparkSession, folder: str, last: int = 20
                            [("ingested_at", "asc"), ("file_name", "asc"), ("line_no", "asc")])
     newest = latest_predictions(firsts, last)
     return count_by_sentiment(score(newest, model, "title"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+READ_QUEUED_ARTICLES_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         coalesce(json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT', false) AS ok
+  FROM queued_articles WHERE line <> ''),
+m AS (
+  SELECT file_name, line_no, NOT ok AS corrupt, CASE WHEN ok THEN line END AS j FROM l)
+SELECT file_name, line_no, j->>'$.title' AS title, j->>'$.description' AS description,
+       j->>'$.source' AS source, j->>'$.url' AS url,
+       {sql_utc("j->>'$.publishedAt'")} AS published_at, {sql_utc("j->>'$.ingestedAt'")} AS ingested_at,
+       corrupt
+FROM m
+"""

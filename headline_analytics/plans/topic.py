@@ -147,3 +147,26 @@ def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("n_rows") - F.col("n_offsets")).alias("n_extra_copies"),
                     "min_offset", "max_offset", "n_tombstones",
                     (F.coalesce(F.col("hot_n"), F.lit(0)) / F.col("n_offsets")).alias("hot_key_share")))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+MESSAGES_PER_OUTLET_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records),
+k AS (SELECT CAST(key AS VARCHAR) AS raw_key, key, "partition" FROM r)
+SELECT decode(key) AS msg_key, count(*) AS n_records, count(*) / sum(count(*)) OVER () AS share,
+       count(DISTINCT "partition") AS n_partitions
+FROM k GROUP BY key
+"""
+
+TOPIC_OFFSET_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", key, value IS NULL AS tomb FROM topic_records),
+rows AS (SELECT topic, "partition", count(*) AS n_rows FROM topic_records GROUP BY ALL),
+hot AS (SELECT topic, "partition", max(n) AS hot_n FROM
+          (SELECT topic, "partition", key, count(*) AS n FROM d WHERE key IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+p AS (SELECT topic, "partition", count(*) AS n_offsets, min("offset") AS min_offset, max("offset") AS max_offset,
+             count(*) FILTER (WHERE tomb) AS n_tombstones FROM d GROUP BY ALL)
+SELECT p.topic, p."partition", p.n_offsets, rows.n_rows - p.n_offsets AS n_extra_copies, p.min_offset,
+       p.max_offset, p.n_tombstones, coalesce(hot.hot_n, 0) / p.n_offsets AS hot_key_share
+FROM p JOIN rows USING (topic, "partition") LEFT JOIN hot USING (topic, "partition")
+"""
