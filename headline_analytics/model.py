@@ -69,15 +69,19 @@ def score(df: DataFrame, model: PipelineModel, text_col: str = "title") -> DataF
     """Add `prob` ([negative, positive]) and `prediction` (1 when prob[1] > 0.5) for the text.
 
     NULL text is scored as ''. Stateless and row-local: works unchanged on streams. The
-    intermediate feature columns are dropped.
+    fitted stages read a column named `text`; an input column of that name is set aside
+    during scoring and restored, and the intermediate feature columns are dropped.
     """
-    staged = df.withColumn("text", F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    clash = "text" in df.columns
+    work = df.withColumnRenamed("text", "_input_text") if clash else df
+    source = "_input_text" if clash and text_col == "text" else text_col
+    staged = work.withColumn("text", F.coalesce(F.col(source).cast("string"), F.lit("")))
     scored = scoring_stages(model).transform(staged)
-    prob = vector_to_array(F.col("probability"))
-    return (scored
-            .withColumn("prob", prob)
-            .withColumn("prediction", (F.col("prob").getItem(1) > 0.5).cast("int"))
-            .drop("text", "tokens", "filtered", "rawFeatures", "features", "rawPrediction", "probability"))
+    out = (scored
+           .withColumn("prob", vector_to_array(F.col("probability")))
+           .withColumn("prediction", (F.col("prob").getItem(1) > 0.5).cast("int"))
+           .drop("text", "tokens", "filtered", "rawFeatures", "features", "rawPrediction", "probability"))
+    return out.withColumnRenamed("_input_text", "text") if clash else out
 
 
 def positive_score(df: DataFrame, model: PipelineModel, text_col: str = "text") -> DataFrame:

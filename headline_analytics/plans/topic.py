@@ -153,7 +153,7 @@ def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 MESSAGES_PER_OUTLET_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records),
-k AS (SELECT CAST(key AS VARCHAR) AS raw_key, key, "partition" FROM r)
+k AS (SELECT key, "partition" FROM r)
 SELECT decode(key) AS msg_key, count(*) AS n_records, count(*) / sum(count(*)) OVER () AS share,
        count(DISTINCT "partition") AS n_partitions
 FROM k GROUP BY key
