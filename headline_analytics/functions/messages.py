@@ -1,6 +1,6 @@
 """Decoding of six-field article messages carried as bytes or JSON text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,3 +33,16 @@ def parse_message(text) -> Column:
     corrupt = t.isNotNull() & (obj.isNull() | obj.getField(CORRUPT_COLUMN).isNotNull())
     fields = [F.when(~corrupt, obj.getField(f)).alias(f) for f in MESSAGE_FIELDS]
     return F.struct(*fields, corrupt.alias("corrupt"))
+
+
+def with_message_fields(df: DataFrame, text, keep: list) -> DataFrame:
+    """Select `keep` plus the decoded message fields (see `parse_message`) of `text`.
+
+    The struct is built in a projection, where the parse is shared by all six fields, and
+    expanded through a one-element `inline`: filters on the decoded fields then stay above
+    the generator instead of being pushed into the scan, where each pushed copy would parse
+    the JSON again.
+    """
+    staged = df.select(*keep, parse_message(text).alias("_message"))
+    names = [c for c in staged.columns if c != "_message"]
+    return staged.select(*names, F.inline(F.array("_message")))

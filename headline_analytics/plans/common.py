@@ -24,6 +24,12 @@ def articles(spark: SparkSession, folder: str, keep: list[str] | None = None) ->
     return normalize_articles(read_table(spark, folder, "provider_responses"), keep=keep)
 
 
-def decoded_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded topic messages, one per distinct (topic, partition, offset)."""
-    return decode_records(distinct_records(read_table(spark, folder, "topic_records")))
+def decoded_topic(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Decoded topic messages, one per distinct (topic, partition, offset).
+
+    Only `columns` (all decoded columns by default) are carried through the
+    de-duplication shuffle, together with the record id.
+    """
+    decoded = decode_records(read_table(spark, folder, "topic_records"))
+    keep = [c for c in (columns or decoded.columns) if c not in ("topic", "partition", "offset")]
+    return distinct_records(decoded.select("topic", "partition", "offset", *keep))

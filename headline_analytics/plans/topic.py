@@ -10,7 +10,7 @@ from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.text import has_key, title_key
 from headline_analytics.operators.clean import keyed_titles
 from headline_analytics.plans.common import decoded_topic
-from headline_analytics.sources.messages import distinct_records
+from headline_analytics.sources.messages import RECORD_ID, distinct_records
 from headline_analytics.tables import new_run_dir, read_table
 
 DECODED_OUT = ["partition", "offset", "msg_key", "title", "description", "source", "url",
@@ -29,12 +29,12 @@ def utc_day(ts) -> F.Column:
 
 def decode_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed article-message columns of each distinct record, malformed values flagged."""
-    return decoded_topic(spark, folder).select(*DECODED_OUT)
+    return decoded_topic(spark, folder, DECODED_OUT).select(*DECODED_OUT)
 
 
 def drop_blank_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages whose title is not NULL, empty or whitespace only."""
-    return decoded_topic(spark, folder).where(has_key("title")).select("partition", "offset", "title")
+    return decoded_topic(spark, folder, ["title"]).where(has_key("title")).select("partition", "offset", "title")
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def rejected_messages(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
               .when(m.getField("corrupt"), F.lit("malformed"))
               .when(~has_key(m.getField("title")), F.lit("blank_title")))
-    return (distinct_records(records)
+    return (distinct_records(records.select(*RECORD_ID, "value"))
             .select("partition", "offset", reason.alias("reason"), text.alias("raw"))
             .where(F.col("reason").isNotNull()))
 
@@ -60,7 +60,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct non-NULL decoded title with its identity key."""
-    titles = decoded_topic(spark, folder).where(F.col("title").isNotNull()).select("title").distinct()
+    titles = decoded_topic(spark, folder, ["title"]).where(F.col("title").isNotNull()).select("title").distinct()
     return titles.select("title", title_key("title").alias("title_key"))
 
 
@@ -70,7 +70,7 @@ def approx_distinct_titles(spark: SparkSession, folder: str, rsd: float = 0.01)
     `rsd` 0.01 keeps the error far inside 5% of the exact count; the sketch is merged
     map-side, so a hot source costs one small register array per task.
     """
-    keyed = keyed_titles(decoded_topic(spark, folder).where(~F.col("corrupt")))
+    keyed = keyed_titles(decoded_topic(spark, folder, ["title", "source", "corrupt"]).where(~F.col("corrupt")))
     return keyed.groupBy("source").agg(F.approx_count_distinct("title_key", rsd).alias("approx_distinct"))
 
 
@@ -82,17 +82,18 @@ def approx_ingest_lag_quantiles(spark: SparkSession, folder: str, accuracy: int
 
     `percentile_approx` with accuracy 10000 bounds the rank error by N/10000.
     """
-    d = decoded_topic(spark, folder).where(F.col("published_at").isNotNull() & F.col("ingested_at").isNotNull())
+    d = (decoded_topic(spark, folder, ["published_at", "ingested_at"])
+         .where(F.col("published_at").isNotNull() & F.col("ingested_at").isNotNull()))
     lag = (F.unix_micros("ingested_at") - F.unix_micros("published_at")) / F.lit(1e6)
     pct = d.agg(F.percentile_approx(lag, QUANTILES, accuracy).alias("lags"))
     return (pct.select(F.posexplode(F.array(*[F.lit(q) for q in QUANTILES])).alias("i", "q"), "lags")
             .select(F.col("q").cast("double").alias("q"),
-                    F.col("lags").getItem(F.col("i")).cast("double").alias("lag_seconds")))
+                    F.get(F.col("lags"), F.col("i")).cast("double").alias("lag_seconds")))
 
 
 def repeated_title_report(spark: SparkSession, folder: str) -> DataFrame:
     """Title keys found in two or more records, with outlets and first and last ingestion."""
-    keyed = keyed_titles(decoded_topic(spark, folder))
+    keyed = keyed_titles(decoded_topic(spark, folder, ["title", "source", "ingested_at"]))
     return (keyed.groupBy("title_key")
             .agg(F.count(F.lit(1)).alias("n_records"), F.countDistinct("source").alias("n_sources"),
                  F.min("ingested_at").alias("first_ingested"), F.max("ingested_at").alias("last_ingested"))
@@ -101,7 +102,7 @@ def repeated_title_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals_by_source(spark: SparkSession, folder: str, late_after_hours: int = 24) -> DataFrame:
     """Per decoded source: timed messages and those ingested more than a day after publication."""
-    d = decoded_topic(spark, folder).where(~F.col("corrupt"))
+    d = decoded_topic(spark, folder, ["source", "published_at", "ingested_at", "corrupt"]).where(~F.col("corrupt"))
     timed = d.where(F.col("published_at").isNotNull() & F.col("ingested_at").isNotNull())
     late = (F.unix_micros("ingested_at") - F.unix_micros("published_at")) > F.lit(late_after_hours * 3600 * 1_000_000)
     return (timed.groupBy("source")
@@ -124,7 +125,7 @@ def messages_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_headlines_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: keys first seen that day (by broker time) and all keyed records of the day."""
-    keyed = keyed_titles(decoded_topic(spark, folder)).select("title_key", "broker_time")
+    keyed = keyed_titles(decoded_topic(spark, folder, ["title", "broker_time"])).select("title_key", "broker_time")
     firsts = (keyed.groupBy("title_key").agg(F.min("broker_time").alias("first_seen"))
               .groupBy(utc_day(F.col("first_seen")).alias("day")).agg(F.count(F.lit(1)).alias("n_new_keys")))
     per_day = keyed.groupBy(utc_day(F.col("broker_time")).alias("day")).agg(F.count(F.lit(1)).alias("n_records"))
@@ -133,9 +134,9 @@ def new_headlines_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offsets landed, extra copies, offset range, tombstones, hot-key share."""
-    raw = _records(spark, folder).select("topic", "partition", "offset", "key", "value")
+    raw = _records(spark, folder).select("topic", "partition", "offset", "key", F.col("value").isNull().alias("tomb"))
     rows = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_rows"))
-    recs = distinct_records(raw).select("topic", "partition", "offset", "key", F.col("value").isNull().alias("tomb"))
+    recs = distinct_records(raw)
     per_part = (recs.groupBy("topic", "partition")
                 .agg(F.count(F.lit(1)).alias("n_offsets"), F.min("offset").alias("min_offset"),
                      F.max("offset").alias("max_offset"), F.count(F.when(F.col("tomb"), 1)).alias("n_tombstones")))

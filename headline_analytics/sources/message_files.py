@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_analytics.functions.messages import parse_message
+from headline_analytics.functions.messages import with_message_fields
 from headline_analytics.functions.times import parse_utc
 
 
@@ -16,16 +16,14 @@ def message_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | No
     ingested_at parsed to UTC, the raw time strings, `corrupt` and the raw `line` text.
     """
     keep = keep or []
-    m = parse_message(F.col(line_col))
-    return (lines.where(F.col(line_col) != F.lit(""))
-            .select(*keep, m.alias("m"), F.col(line_col).alias("raw_line"))
-            .select(*keep, "m.title", "m.description", "m.source", "m.url",
-                    parse_utc(F.col("m.publishedAt")).alias("published_at"),
-                    parse_utc(F.col("m.ingestedAt")).alias("ingested_at"),
-                    F.col("m.publishedAt").alias("published_raw"),
-                    F.col("m.ingestedAt").alias("ingested_raw"),
-                    F.col("m.corrupt").alias("corrupt"),
-                    "raw_line"))
+    lines = lines.where(F.col(line_col) != F.lit(""))
+    decoded = with_message_fields(lines, F.col(line_col), [*keep, F.col(line_col).alias("raw_line")])
+    return decoded.select(*keep, "title", "description", "source", "url",
+                          parse_utc(F.col("publishedAt")).alias("published_at"),
+                          parse_utc(F.col("ingestedAt")).alias("ingested_at"),
+                          F.col("publishedAt").alias("published_raw"),
+                          F.col("ingestedAt").alias("ingested_raw"),
+                          "corrupt", "raw_line")
 
 
 def read_message_files(spark: SparkSession, path: str, streaming: bool = False,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headline_analytics.functions.messages import decode_utf8, parse_message
+from headline_analytics.functions.messages import decode_utf8, with_message_fields
 from headline_analytics.functions.times import parse_utc
 
 # The columns a Kafka source delivers (headers are not requested).
@@ -39,10 +39,16 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): identical re-delivered records count once.
 
-    The shuffle is keyed by the record id, which is unique per record, so a hot message key
-    or a hot partition does not skew it.
+    Copies of a record are identical rows, so `distinct()` over the selected columns is
+    exact as long as the record id columns are among them; project first to shuffle only
+    what the query needs. Grouping on the columns themselves plans as a hash aggregate
+    with no aggregate buffers, and the shuffle is keyed by the record id, which is unique
+    per record, so a hot message key or partition does not skew it.
     """
-    return records.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in records.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record id columns, missing {missing}")
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -53,17 +59,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     non-NULL value that is not a JSON object. The two times are parsed to UTC timestamps
     and the wire strings are kept as `published_raw` / `ingested_raw`.
     """
-    msg = parse_message(decode_utf8("value"))
-    return (records
-            .select("topic", "partition", "offset",
-                    decode_utf8("key").alias("msg_key"),
-                    msg.alias("m"),
-                    F.col("timestamp").alias("broker_time"))
-            .select("topic", "partition", "offset", "msg_key",
-                    "m.title", "m.description", "m.source", "m.url",
-                    parse_utc(F.col("m.publishedAt")).alias("published_at"),
-                    parse_utc(F.col("m.ingestedAt")).alias("ingested_at"),
-                    F.col("m.publishedAt").alias("published_raw"),
-                    F.col("m.ingestedAt").alias("ingested_raw"),
-                    F.col("m.corrupt").alias("corrupt"),
-                    "broker_time"))
+    decoded = with_message_fields(
+        records, decode_utf8("value"),
+        ["topic", "partition", "offset", decode_utf8("key").alias("msg_key"), F.col("timestamp").alias("broker_time")])
+    return decoded.select(
+        "topic", "partition", "offset", "msg_key", "title", "description", "source", "url",
+        parse_utc(F.col("publishedAt")).alias("published_at"),
+        parse_utc(F.col("ingestedAt")).alias("ingested_at"),
+        F.col("publishedAt").alias("published_raw"),
+        F.col("ingestedAt").alias("ingested_raw"),
+        "corrupt", "broker_time")

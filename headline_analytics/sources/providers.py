@@ -69,9 +69,11 @@ def _newsdata_items(size: int | None) -> Column:
 
 def _explode_items(parsed: DataFrame, items: Column, keep: list[str]) -> DataFrame:
     """One row per array item: the `keep` columns, pos and the five article fields."""
-    exploded = (parsed.where("parsed")
-                .select(*keep, F.col("fetched_at").alias("_fetched_at"),
-                        F.posexplode(items).alias("pos", "item")))
+    # Gating the array on `parsed` (instead of filtering rows first) keeps the body's
+    # from_json in one projection: a separate filter would be pushed below it and parse
+    # every body twice.
+    exploded = parsed.select(*keep, F.col("fetched_at").alias("_fetched_at"),
+                             F.posexplode(F.when(F.col("parsed"), items)).alias("pos", "item"))
     date = F.col("item.date")
     published = F.when(F.coalesce(date, F.lit("")) == F.lit(""), F.col("_fetched_at")).otherwise(parse_utc(date))
     return exploded.select(
