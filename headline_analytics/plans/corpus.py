@@ -12,6 +12,7 @@ from headline_analytics.model import load_model, positive_score, save_model, tra
 from headline_analytics.operators import features as feat
 from headline_analytics.operators.auc import area_under_roc as auc_frame
 from headline_analytics.operators.auc import exact_auc
+from headline_analytics.plans.common import sentiment_model
 from headline_analytics.sources.corpus import LABELS, labelled_corpus as usable, rejected_corpus_rows
 from headline_analytics.plans.sql_fragments import strip as sql_strip
 from headline_analytics.tables import new_run_dir, read_table
@@ -107,23 +108,23 @@ def area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
     return auc_frame(spark, scored, "score", "label")
 
 
-def train_and_save(spark: SparkSession, docs: DataFrame, model_path: str):
-    """Fit, save and reload the model; write the training AUC beside it. Returns the reloaded model."""
-    save_model(train_sentiment(docs), model_path)
-    model = load_model(model_path)
-    scored = positive_score(docs, model, "text").select("prob_positive", _label().alias("label"))
+def save_and_reload(spark: SparkSession, model, docs: DataFrame, model_path: str):
+    """Save the model, reload it and write its training AUC beside it; returns the reloaded model."""
+    save_model(model, model_path)
+    reloaded = load_model(model_path)
+    scored = positive_score(docs, reloaded, "text").select("prob_positive", _label().alias("label"))
     auc = exact_auc(scored, "prob_positive", "label")
     spark.createDataFrame([(json.dumps({"training_auc": auc}),)], "value string") \
         .write.mode("overwrite").text(f"{model_path}-metrics")
-    return model
+    return reloaded
 
 
 def train_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the model on usable rows (others quarantined), then score the training rows."""
+    """Fit (once per session) and save the model on usable rows, quarantining the others; score the training rows."""
     run = new_run_dir(spark, "sentiment_model")
     rejected_corpus_rows(_headlines(spark, folder)).write.mode("overwrite").parquet(f"{run}/quarantine")
     docs = corpus(spark, folder)
-    model = train_and_save(spark, docs, f"{run}/model")
+    model = save_and_reload(spark, sentiment_model(spark, folder), docs, f"{run}/model")
     return (positive_score(docs, model, "text")
             .select("text_id", _label().cast("int").alias("label"), "prob_positive",
                     F.col("prediction").cast("int").alias("prediction")))
@@ -159,8 +160,8 @@ FIT_SCHEMA = T.StructType([
 
 
 def fit_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the classifier on the usable corpus and report its fit summary as one row."""
-    model = train_sentiment(corpus(spark, folder))
+    """The classifier fitted on the usable corpus (once per session), reported as one row."""
+    model = sentiment_model(spark, folder)
     lr = model.stages[-1]
     summary = lr.summary
     history = summary.objectiveHistory
