@@ -13,6 +13,8 @@ from headline_analytics.operators.snapshots import commit_snapshot, read_snapsho
 from headline_analytics.operators.topk import latest_predictions
 from headline_analytics.plans.sql_fragments import DISTINCT_LOG, parse_utc as sql_utc, sentiment as sql_sentiment, strip as sql_strip
 from headline_analytics.plans.topic import utc_day
+from headline_analytics.plans.common import sentiment_model
+from headline_analytics.model import score
 from headline_analytics.tables import new_run_dir, read_table
 
 
@@ -112,6 +114,30 @@ def top_terms_by_sentiment(spark: SparkSession, folder: str, k: int = 20) -> Dat
     return ops.top_terms(ops.distinct_predictions(_log(spark, folder)), k)
 
 
+def prediction_drift(log: DataFrame, model) -> DataFrame:
+    """Per UTC ingestion day: logged rows, stored and current Positive counts, and changed labels.
+
+    Each distinct logged title is rescored with `model`; a row changes when its stored
+    sentiment (Positive for class 1, else Negative) differs from the current one. Scoring is
+    a row-local projection, so the job is one scan, one projection and one aggregation.
+    """
+    rows = (ops.distinct_predictions(log)
+            .withColumn("ingested", parse_utc("ingested_at")).where(F.col("ingested").isNotNull())
+            .select(utc_day(F.col("ingested")).alias("day"), "title",
+                    sentiment_label("prediction").alias("stored")))
+    rescored = score(rows, model, "title").withColumn("current", sentiment_label("prediction"))
+    return (rescored.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count(F.when(F.col("stored") == "Positive", 1)).alias("n_stored_positive"),
+                 F.count(F.when(F.col("current") == "Positive", 1)).alias("n_current_positive"),
+                 F.count(F.when(F.col("stored") != F.col("current"), 1)).alias("n_changed")))
+
+
+def prediction_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many logged sentiments per day the model fitted on the labelled headlines would change."""
+    return prediction_drift(_log(spark, folder), sentiment_model(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUP_PREDICTION_LOG_SQL = """

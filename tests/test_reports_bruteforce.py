@@ -42,3 +42,22 @@ def test_top_terms_by_sentiment(spark):
         want |= {(s, i + 1, t, n) for i, (t, n) in enumerate(ranked)}
     got = {(r.sentiment, r.rank, r.term, r.n) for r in prediction_log.top_terms_by_sentiment(spark, folder).collect()}
     assert got == want
+
+
+def test_prediction_drift_by_day(spark):
+    from headline_analytics.functions.times import parse_utc
+    from headline_analytics.model import score
+    from headline_analytics.plans.common import sentiment_model
+
+    folder = table_dir("sf0.001")
+    model = sentiment_model(spark, folder)
+    log = spark.read.parquet(f"{folder}/prediction_log.parquet").distinct()
+    timed = log.withColumn("t", parse_utc("ingested_at")).where("t IS NOT NULL").withColumnRenamed("prediction", "stored")
+    want = {}
+    for r in score(timed, model, "title").collect():
+        n, sp, cp, ch = want.get(r.t.date(), (0, 0, 0, 0))
+        s_pos, c_pos = r.stored == 1, r.prediction == 1
+        want[r.t.date()] = (n + 1, sp + s_pos, cp + c_pos, ch + (s_pos != c_pos))
+    got = {r.day: (r.n_rows, r.n_stored_positive, r.n_current_positive, r.n_changed)
+           for r in prediction_log.prediction_drift_by_day(spark, folder).collect()}
+    assert got == want

@@ -91,3 +91,49 @@ def test_message_file_stream_reads_declared_schema(spark, scratch):
     assert sorted(((r.title, r.corrupt) for r in rows), key=repr) == \
         sorted([("Rain ends", False), (None, True), ("5", False)], key=repr)
     assert all(r.file_name == "articles-p0-000.jsonl" for r in rows)
+
+
+def test_running_counts_sum_to_distinct_keys(spark):
+    folder = table_dir("sf0.001")
+    counts = {r.sentiment: r.cnt for r in streams.stream_running_sentiment_counts(spark, folder).collect()}
+    keys = topic.decode_topic_messages(spark, folder).select(title_key("title").alias("k")).where("k <> ''").distinct()
+    assert set(counts) <= {"Positive", "Negative"} and sum(counts.values()) == keys.count()
+
+
+def test_sentiment_windows_equal_batch(spark):
+    folder = table_dir("sf0.001")
+    got = {(r.window_start, r.sentiment): r.cnt for r in streams.windowed_sentiment_counts(spark, folder).collect()}
+    from headline_analytics.functions.times import parse_utc
+    from headline_analytics.functions.labels import sentiment_label
+    log = spark.read.parquet(f"{folder}/prediction_log.parquet")
+    rows = log.select(parse_utc("ingested_at").alias("t"), sentiment_label("prediction").alias("s")).where("t IS NOT NULL")
+    want = {}
+    for r in rows.collect():
+        k = (r.t.replace(minute=0, second=0, microsecond=0), r.s)
+        want[k] = want.get(k, 0) + 1
+    assert got == want
+
+
+def test_landed_responses_stream_restart(spark, scratch):
+    from headline_analytics.plans import providers
+    from headline_analytics.plans.common import sentiment_model
+
+    folder = table_dir("sf0.001")
+    responses = spark.read.parquet(f"{folder}/provider_responses.parquet")
+    run = os.path.join(scratch, f"landed-{uuid.uuid4().hex[:8]}")
+    first, second = responses.where(F.pmod("response_id", F.lit(2)) == 0), responses.where(F.pmod("response_id", F.lit(2)) == 1)
+    model = sentiment_model(spark, folder)
+
+    def run_once():
+        src = spark.readStream.schema(responses.schema).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+        q1, q2 = jobs.score_landed_responses(src, model, f"{run}/out", f"{run}/ck", f"{run}/bad", f"{run}/bad_ck")
+        run_to_end(q1)
+        run_to_end(q2)
+
+    first.write.parquet(f"{run}/src/b0")
+    run_once()
+    second.write.parquet(f"{run}/src/b1")
+    run_once()
+    keys = [r.title_key for r in spark.read.parquet(f"{run}/out").select("title_key").collect()]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {r.title_key for r in providers.dedup_titles(spark, folder).collect()}
