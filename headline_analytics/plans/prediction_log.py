@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.times import parse_utc
+from headline_analytics.model import score
 from headline_analytics.operators import predictions as ops
 from headline_analytics.operators.counts import merge_counts, sentiment_counts, sentiment_split
 from headline_analytics.operators.snapshots import commit_snapshot, read_snapshot
 from headline_analytics.operators.topk import latest_predictions
-from headline_analytics.plans.sql_fragments import DISTINCT_LOG, parse_utc as sql_utc, sentiment as sql_sentiment, strip as sql_strip
-from headline_analytics.plans.topic import utc_day
 from headline_analytics.plans.common import sentiment_model
-from headline_analytics.model import score
+from headline_analytics.plans.sql_fragments import DISTINCT_LOG
+from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
+from headline_analytics.plans.sql_fragments import sentiment as sql_sentiment
+from headline_analytics.plans.sql_fragments import strip as sql_strip
+from headline_analytics.plans.topic import utc_day
 from headline_analytics.tables import new_run_dir, read_table
 
 
