@@ -28,7 +28,7 @@ def test_title_dedup_survives_restart(spark, scratch):
     run = os.path.join(scratch, f"dedup-{uuid.uuid4().hex[:8]}")
     src = f"{run}/src"
     batch0 = [" Mill closes\t", "Mill closes", "mill closes", "Mill  closes", " \t\n", None]
-    batch1 = [" Mill closes", "Mill reopens"]
+    batch1 = ["\u00a0Mill closes", "Mill reopens"]
     schema = KAFKA_SCHEMA
     _records(spark, batch0, 0).write.parquet(f"{src}/b0")
     run_to_end(jobs.dedup_topic_titles(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src),
