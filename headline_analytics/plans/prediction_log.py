@@ -63,9 +63,7 @@ def label_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct stored time string with its UTC instant (NULL when not an accepted form)."""
-    log = _log(spark, folder)
-    raw = (log.select(F.col("published_at").alias("raw"))
-           .unionByName(log.select(F.col("ingested_at").alias("raw")))
+    raw = (_log(spark, folder).select(F.explode(F.array("published_at", "ingested_at")).alias("raw"))
            .where(F.col("raw").isNotNull()).distinct())
     return raw.select("raw", parse_utc("raw").alias("parsed"))
 

@@ -221,12 +221,12 @@ def backfill_score_articles(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_by_search_term(spark: SparkSession, folder: str) -> DataFrame:
     """Per search term: distinct headlines returned, and how many scored Positive and Negative.
 
-    Equal keys have equal lower-cased text and so equal scores, so each (query, key) pair is
-    scored once on one of its titles; no join back is needed.
+    The score depends only on the lower-cased word tokens, which stripping leaves unchanged,
+    so each distinct (query, key) pair is scored on the key itself; no join back is needed.
     """
     keyed = clean.keyed_titles(articles(spark, folder, keep=["query"]))
-    pairs = keyed.groupBy("query", "title_key").agg(F.min("title").alias("title"))
-    scored = score(pairs, sentiment_model(spark, folder), "title")
+    pairs = keyed.select("query", "title_key").distinct()
+    scored = score(pairs, sentiment_model(spark, folder), "title_key")
     return (scored.groupBy("query")
             .agg(F.count(F.lit(1)).alias("n_headlines"),
                  F.count(F.when(F.col("prediction") == 1, 1)).alias("n_positive"),

@@ -115,37 +115,51 @@ def messages_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
     the records themselves.
     """
     recs = distinct_records(_records(spark, folder).select("topic", "partition", "offset", "key"))
+    # The partition set of one outlet is bounded by the topic's partition count, so
+    # collecting it avoids the extra shuffle of a distinct-count rewrite.
     per_key = (recs.groupBy(decode_utf8("key").alias("msg_key"))
-               .agg(F.count(F.lit(1)).alias("n_records"), F.countDistinct("partition").alias("n_partitions")))
+               .agg(F.count(F.lit(1)).alias("n_records"),
+                    F.size(F.collect_set("partition")).cast("long").alias("n_partitions")))
     total = F.sum("n_records").over(Window.partitionBy())
     return per_key.select("msg_key", "n_records", (F.col("n_records") / total).alias("share"), "n_partitions")
 
 
 def new_headlines_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC day: keys first seen that day (by broker time) and all keyed records of the day."""
-    keyed = keyed_titles(decoded_topic(spark, folder, ["title", "broker_time"])).select("title_key", "broker_time")
-    firsts = (keyed.groupBy("title_key").agg(F.min("broker_time").alias("first_seen"))
-              .groupBy(utc_day(F.col("first_seen")).alias("day")).agg(F.count(F.lit(1)).alias("n_new_keys")))
-    per_day = keyed.groupBy(utc_day(F.col("broker_time")).alias("day")).agg(F.count(F.lit(1)).alias("n_records"))
+    """Per UTC day: keys first seen that day (by broker time) and all keyed records of the day.
+
+    One pass counts records per (key, day); both answers come from that much smaller
+    result, whose shuffle Spark reuses for the two final aggregations.
+    """
+    keyed = keyed_titles(decoded_topic(spark, folder, ["title", "broker_time"]))
+    per_key_day = (keyed.groupBy("title_key", utc_day(F.col("broker_time")).alias("day"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    firsts = (per_key_day.groupBy("title_key").agg(F.min("day").alias("day"))
+              .groupBy("day").agg(F.count(F.lit(1)).alias("n_new_keys")))
+    per_day = per_key_day.groupBy("day").agg(F.sum("n").alias("n_records"))
     return firsts.join(per_day, "day", "left").select("day", "n_new_keys", "n_records")
 
 
 def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition: offsets landed, extra copies, offset range, tombstones, hot-key share."""
+    """Per topic partition: offsets landed, extra copies, offset range, tombstones, hot-key share.
+
+    One chain of aggregations over a single scan: per record id (counting its copies), per
+    (partition, key), then per partition, where the hottest key is the largest per-key count.
+    """
     raw = _records(spark, folder).select("topic", "partition", "offset", "key", F.col("value").isNull().alias("tomb"))
-    rows = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_rows"))
-    recs = distinct_records(raw)
-    per_part = (recs.groupBy("topic", "partition")
-                .agg(F.count(F.lit(1)).alias("n_offsets"), F.min("offset").alias("min_offset"),
-                     F.max("offset").alias("max_offset"), F.count(F.when(F.col("tomb"), 1)).alias("n_tombstones")))
-    hot = (recs.where(F.col("key").isNotNull())
-           .groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("topic", "partition").agg(F.max("n").alias("hot_n")))
-    return (per_part.join(rows, ["topic", "partition"]).join(hot, ["topic", "partition"], "left")
-            .select("topic", "partition", "n_offsets",
-                    (F.col("n_rows") - F.col("n_offsets")).alias("n_extra_copies"),
-                    "min_offset", "max_offset", "n_tombstones",
-                    (F.coalesce(F.col("hot_n"), F.lit(0)) / F.col("n_offsets")).alias("hot_key_share")))
+    recs = raw.groupBy("topic", "partition", "offset", "key", "tomb").agg(F.count(F.lit(1)).alias("copies"))
+    per_key = (recs.groupBy("topic", "partition", "key")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("rows"),
+                    F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                    F.count(F.when(F.col("tomb"), 1)).alias("tombs")))
+    per_part = (per_key.groupBy("topic", "partition")
+                .agg(F.sum("n").alias("n_offsets"), F.sum("rows").alias("n_rows"),
+                     F.min("lo").alias("min_offset"), F.max("hi").alias("max_offset"),
+                     F.sum("tombs").alias("n_tombstones"),
+                     F.max(F.when(F.col("key").isNotNull(), F.col("n"))).alias("hot_n")))
+    return per_part.select("topic", "partition", "n_offsets",
+                           (F.col("n_rows") - F.col("n_offsets")).alias("n_extra_copies"),
+                           "min_offset", "max_offset", "n_tombstones",
+                           (F.coalesce(F.col("hot_n"), F.lit(0)) / F.col("n_offsets")).alias("hot_key_share"))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
