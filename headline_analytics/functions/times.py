@@ -20,3 +20,10 @@ def parse_utc(col) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(_TIME_FORM), zoned.try_cast("timestamp"))
+
+
+def published_or(col, fallback) -> Column:
+    """A missing, NULL or empty date becomes `fallback`; any other value is parsed to UTC."""
+    c = F.col(col) if isinstance(col, str) else col
+    fb = F.col(fallback) if isinstance(fallback, str) else fallback
+    return F.when(F.coalesce(c, F.lit("")) == F.lit(""), fb).otherwise(parse_utc(c))

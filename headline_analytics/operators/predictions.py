@@ -36,6 +36,11 @@ def with_parsed_times(log: DataFrame) -> DataFrame:
             .withColumn("ingested_at", parse_utc("ingested_at")))
 
 
+def feed_columns(df: DataFrame) -> DataFrame:
+    """The dashboard feed: sentiment, title, source, url and the two times."""
+    return df.select(*FEED_COLUMNS)
+
+
 def label_predictions(log: DataFrame) -> DataFrame:
     """Every row with its sentiment label and the feed columns, times as stored."""
     return log.select(sentiment_label("prediction").alias("sentiment"), *FEED_COLUMNS[1:])

@@ -8,6 +8,7 @@ from headline_analytics.sources.messages import (
     read_kafka,
 )
 from headline_analytics.sources.message_files import message_lines, read_message_files
+from headline_analytics.sources.predictions import read_predictions
 from headline_analytics.sources.providers import (
     newsapi_articles,
     newsdata_articles,
@@ -30,6 +31,7 @@ __all__ = [
     "quarantined_responses",
     "read_kafka",
     "read_message_files",
+    "read_predictions",
     "rejected_corpus_rows",
     "response_quality",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headline_analytics.functions.text import has_key, or_empty
-from headline_analytics.functions.times import parse_utc
+from headline_analytics.functions.times import published_or
 
 NEWSDATA = "newsdata"
 NEWSAPI = "newsapi"
@@ -74,8 +74,7 @@ def _explode_items(parsed: DataFrame, items: Column, keep: list[str]) -> DataFra
     # every body twice.
     exploded = parsed.select(*keep, F.col("fetched_at").alias("_fetched_at"),
                              F.posexplode(F.when(F.col("parsed"), items)).alias("pos", "item"))
-    date = F.col("item.date")
-    published = F.when(F.coalesce(date, F.lit("")) == F.lit(""), F.col("_fetched_at")).otherwise(parse_utc(date))
+    published = published_or(F.col("item.date"), F.col("_fetched_at"))
     return exploded.select(
         *keep[:1], F.col("pos").cast("int").alias("pos"), *keep[1:],
         or_empty(F.col("item.title")).alias("title"),

@@ -26,9 +26,7 @@ TOPIC_PREDICTION_COLUMNS = ["title_key", "title", "source", "url", "prob", "pred
 def score_topic(records: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Decode topic records, drop blank and already-seen titles, score and append predictions."""
-    new_titles = ops.dedup_titles_forever(decode_records(records))
-    scored = ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
-    return append_table(scored, table, checkpoint, trigger)
+    return run_pipeline(decode_records(records), model, table, checkpoint, trigger)
 
 
 def score_topic_unfiltered(records: DataFrame, model: PipelineModel, name: str, checkpoint: str,
@@ -81,12 +79,22 @@ def sentiment_windows(predictions: DataFrame, table: str, checkpoint: str, windo
     return upsert_changelog(counts, table, checkpoint, trigger)
 
 
+def run_pipeline(articles: DataFrame, model: PipelineModel, table: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Continuous ingest for any stream of article rows with a `title`.
+
+    Drops blank titles, emits each title key once ever, scores it and appends the
+    predictions, all in one checkpointed query.
+    """
+    new_titles = ops.dedup_titles_forever(articles)
+    scored = ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
+    return append_table(scored, table, checkpoint, trigger)
+
+
 def score_message_files(lines: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Parsed message-file lines: drop blank and already-seen titles, score and append."""
-    new_titles = ops.dedup_titles_forever(lines)
-    scored = ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
-    return append_table(scored, table, checkpoint, trigger)
+    return run_pipeline(lines, model, table, checkpoint, trigger)
 
 
 def score_landed_responses(responses: DataFrame, model: PipelineModel, table: str, checkpoint: str,

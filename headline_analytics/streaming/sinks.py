@@ -33,6 +33,17 @@ def append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return with_trigger(writer, trigger).start()
 
 
+def write_predictions(df: DataFrame, path: str, checkpoint: str | None = None,
+                      trigger: dict | None = None) -> StreamingQuery | None:
+    """Append scored rows to the predictions table: a checkpointed stream, or one batch append."""
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming append needs a checkpoint folder")
+        return append_table(df, path, checkpoint, trigger)
+    df.write.mode("append").parquet(path)
+    return None
+
+
 def upsert_changelog(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the rows an update-mode aggregation changed, one folder per micro-batch.
 

@@ -137,3 +137,22 @@ def test_landed_responses_stream_restart(spark, scratch):
     keys = [r.title_key for r in spark.read.parquet(f"{run}/out").select("title_key").collect()]
     assert len(keys) == len(set(keys))
     assert set(keys) == {r.title_key for r in providers.dedup_titles(spark, folder).collect()}
+
+
+def test_predictions_table_batch_and_stream_appends(spark, scratch):
+    from headline_analytics.model import PREDICTION_COLUMNS
+    from headline_analytics.sources.predictions import read_predictions
+    from headline_analytics.streaming.sinks import write_predictions
+
+    run = os.path.join(scratch, f"preds-{uuid.uuid4().hex[:8]}")
+    schema = "title string, source string, url string, prob array<double>, prediction int, " \
+             "published_at timestamp, ingested_at timestamp"
+    # made-up scored rows
+    rows = [("Rain ends", "Wire", "u1", [0.2, 0.8], 1, None, dt.datetime(2025, 1, 6))]
+    write_predictions(spark.createDataFrame(rows, schema), f"{run}/table")
+    spark.createDataFrame(rows, schema).write.parquet(f"{run}/src/b0")
+    stream = spark.readStream.schema(schema).parquet(f"{run}/src")
+    run_to_end(write_predictions(stream, f"{run}/streamed", f"{run}/ck"))
+    assert read_predictions(spark, f"{run}/table").columns == PREDICTION_COLUMNS
+    assert read_predictions(spark, f"{run}/streamed").count() == 1
+    assert read_predictions(spark, f"{run}/streamed", streaming=True).isStreaming
