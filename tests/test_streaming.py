@@ -150,7 +150,7 @@ def test_predictions_table_batch_and_stream_appends(spark, scratch):
     # made-up scored rows
     rows = [("Rain ends", "Wire", "u1", [0.2, 0.8], 1, None, dt.datetime(2025, 1, 6))]
     write_predictions(spark.createDataFrame(rows, schema), f"{run}/table")
-    spark.createDataFrame(rows, schema).write.parquet(f"{run}/src/b0")
+    spark.createDataFrame(rows, schema).write.parquet(f"{run}/src")
     stream = spark.readStream.schema(schema).parquet(f"{run}/src")
     run_to_end(write_predictions(stream, f"{run}/streamed", f"{run}/ck"))
     assert read_predictions(spark, f"{run}/table").columns == PREDICTION_COLUMNS
