@@ -156,3 +156,28 @@ def test_predictions_table_batch_and_stream_appends(spark, scratch):
     assert read_predictions(spark, f"{run}/table").columns == PREDICTION_COLUMNS
     assert read_predictions(spark, f"{run}/streamed").count() == 1
     assert read_predictions(spark, f"{run}/streamed", streaming=True).isStreaming
+
+
+def test_within_watermark_drops_near_repeats_and_passes_late_ones(spark, scratch):
+    run = os.path.join(scratch, f"wm-{uuid.uuid4().hex[:8]}")
+    base = dt.datetime(2025, 1, 6)
+
+    def land(name, rows):
+        # made-up records: (title, hours after base, offset)
+        data = [(b"Outlet", json.dumps({"title": t}).encode(), "news-headlines", 0, off,
+                 base + dt.timedelta(hours=h), 0) for t, h, off in rows]
+        spark.createDataFrame(data, KAFKA_SCHEMA).write.parquet(f"{run}/src/{name}")
+
+    def run_once():
+        src = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+        run_to_end(jobs.dedup_topic_titles_within(src, f"{run}/out", f"{run}/ck", "1 day"))
+
+    land("b0", [("Mill closes", 0, 0), (" Mill closes", 1, 1)])
+    run_once()
+    land("b1", [("Rain ends", 72, 2)])
+    run_once()
+    land("b2", [("Mill closes", 73, 3)])
+    run_once()
+    got = sorted((r.title_key, r.offset) for r in spark.read.parquet(f"{run}/out").collect())
+    assert [k for k, _ in got] == ["Mill closes", "Mill closes", "Rain ends"]
+    assert ("Mill closes", 3) in got and ("Rain ends", 2) in got
