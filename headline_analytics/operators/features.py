@@ -71,7 +71,8 @@ def vector_entries(df: DataFrame, vector_col: str, keep: list[str]) -> DataFrame
     back into arrays on the JVM side; the 2^18-wide vector is never densified.
     """
     as_struct = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON).getField("v")
+    entries = F.arrays_zip(F.col("_vec.indices").alias("index"), F.col("_vec.values").alias("value"))
     return (df.select(*keep, as_struct.alias("_vec"))
-            .select(*keep, F.explode(F.arrays_zip(F.col("_vec.indices").alias("index"),
-                                                  F.col("_vec.values").alias("value"))).alias("_e"))
+            .select(*keep, F.explode_outer(entries).alias("_e"))
+            .where(F.col("_e").isNotNull())
             .select(*keep, F.col("_e.index").alias("index"), F.col("_e.value").alias("value")))

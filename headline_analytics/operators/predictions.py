@@ -99,7 +99,10 @@ def latest_per_title(log: DataFrame) -> DataFrame:
 def top_terms(log: DataFrame, k: int = 20) -> DataFrame:
     """The `k` most frequent title terms per sentiment (ties by term), ranked 1..k."""
     termed = terms(log.withColumn("sentiment", sentiment_label("prediction")), "title", "filtered")
-    counts = (termed.select("sentiment", F.explode("filtered").alias("term"))
+    # explode_outer plus a NULL filter keeps Spark from inferring a non-empty-array filter
+    # that would be pushed below the de-duplication and tokenize every title twice.
+    counts = (termed.select("sentiment", F.explode_outer("filtered").alias("term"))
+              .where(F.col("term").isNotNull())
               .groupBy("sentiment", "term").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("sentiment").orderBy(F.desc("n"), F.asc("term"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

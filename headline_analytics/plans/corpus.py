@@ -90,7 +90,8 @@ def index_labels(spark: SparkSession, folder: str) -> DataFrame:
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per term of the usable corpus: occurrences, documents, and documents per label."""
     termed = feat.terms(corpus(spark, folder), "text", "filtered")
-    per_doc = (termed.select("text_id", "label_str", F.explode("filtered").alias("term"))
+    per_doc = (termed.select("text_id", "label_str", F.explode_outer("filtered").alias("term"))
+               .where(F.col("term").isNotNull())
                .groupBy("term", "text_id", "label_str").agg(F.count(F.lit(1)).alias("n")))
     return (per_doc.groupBy("term")
             .agg(F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("doc_freq"),
