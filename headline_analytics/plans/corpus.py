@@ -14,7 +14,9 @@ from headline_analytics.operators.auc import area_under_roc as auc_frame
 from headline_analytics.operators.auc import exact_auc
 from headline_analytics.plans.common import sentiment_model
 from headline_analytics.sources.corpus import LABELS, labelled_corpus as usable, rejected_corpus_rows
+from headline_analytics.plans.sql_fragments import bucket_ctes
 from headline_analytics.plans.sql_fragments import strip as sql_strip
+from headline_analytics.plans.sql_fragments import terms as sql_terms
 from headline_analytics.tables import new_run_dir, read_table
 
 
@@ -198,3 +200,39 @@ SELECT sum(label) AS n_pos, sum(1 - label) AS n_neg,
             THEN (sum(r * label) - sum(label) * (sum(label) + 1) / 2) / (sum(label) * sum(1 - label)) END AS auc
 FROM r
 """
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT text_id, {sql_terms('text')} AS filtered FROM labelled_headlines
+"""
+
+_BUCKETED = """
+WITH docs AS (SELECT text_id, {terms} AS f FROM {source}),
+toks AS (SELECT text_id, unnest(f) AS w FROM docs),
+terms AS (SELECT DISTINCT w FROM toks),
+{buckets},
+counts AS (SELECT text_id, bucket, count(*) AS count FROM toks JOIN buckets USING (w) GROUP BY ALL)"""
+
+HASHED_TERM_COUNTS_SQL = _BUCKETED.format(terms=sql_terms("text"), source="labelled_headlines",
+                                          buckets=bucket_ctes()) + """
+SELECT text_id, bucket, count FROM counts
+"""
+
+IDF_WEIGHTS_SQL = _BUCKETED.format(terms=sql_terms("text"), source=_USABLE, buckets=bucket_ctes()) + f"""
+SELECT bucket, count(*) AS doc_freq, ln(((SELECT count(*) FROM {_USABLE}) + 1) / (count(*) + 1)) AS idf
+FROM counts GROUP BY bucket
+"""
+
+TFIDF_FEATURES_SQL = _BUCKETED.format(terms=sql_terms("text"), source=_USABLE, buckets=bucket_ctes()) + f"""
+, idf AS (SELECT bucket, ln(((SELECT count(*) FROM {_USABLE}) + 1) / (count(*) + 1)) AS idf
+          FROM counts GROUP BY bucket)
+SELECT text_id, bucket, count * idf AS weight FROM counts JOIN idf USING (bucket)
+"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = f"""
+WITH t AS (SELECT text_id, label_str, unnest({sql_terms('text')}) AS term FROM {_USABLE}),
+d AS (SELECT term, text_id, label_str, count(*) AS n FROM t GROUP BY ALL)
+SELECT term, sum(n) AS n_occurrences, count(*) AS doc_freq,
+       count(*) FILTER (WHERE label_str = 'Positive') AS docs_positive,
+       count(*) FILTER (WHERE label_str = 'Negative') AS docs_negative
+FROM d GROUP BY term
+"""

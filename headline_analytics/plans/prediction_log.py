@@ -17,6 +17,7 @@ from headline_analytics.plans.sql_fragments import DISTINCT_LOG
 from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
 from headline_analytics.plans.sql_fragments import sentiment as sql_sentiment
 from headline_analytics.plans.sql_fragments import strip as sql_strip
+from headline_analytics.plans.sql_fragments import terms as sql_terms
 from headline_analytics.plans.topic import utc_day
 from headline_analytics.tables import new_run_dir, read_table
 
@@ -212,3 +213,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY title_key ORDER BY ingested_at D
       FROM k WHERE title_key IS NOT NULL AND title_key <> '')
 SELECT title_key, title, url, {sql_sentiment()} AS sentiment, ingested_at FROM r WHERE rn = 1
 """
+
+TOP_TERMS_BY_SENTIMENT_SQL = f"""
+WITH t AS (SELECT {sql_sentiment()} AS sentiment, unnest({sql_terms('title')}) AS term FROM {DISTINCT_LOG}),
+c AS (SELECT sentiment, term, count(*) AS n FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, term) AS rank FROM c)
+SELECT sentiment, rank::INT AS rank, term, n FROM r WHERE rank <= 20
+"""

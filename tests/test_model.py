@@ -126,3 +126,9 @@ def test_vector_entries_round_trip(spark):
     df = spark.createDataFrame([(1, ["a", "b", "a"]), (2, [])], "id int, filtered array<string>")
     rows = vector_entries(term_counts(df), "rawFeatures", ["id"]).collect()
     assert sorted((r["id"], r["index"], r["value"]) for r in rows) == sorted([(1, bucket("a"), 2.0), (1, bucket("b"), 1.0)])
+
+
+def test_stated_stop_words_are_sparks(spark):
+    from headline_analytics.plans.sql_fragments import ENGLISH_STOP_WORDS
+
+    assert ENGLISH_STOP_WORDS == StopWordsRemover.loadDefaultStopWords("english")
