@@ -15,14 +15,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay table `name` of `folder` as a file stream with its stored schema.
 
-    New Parquet files matching the table name that land in `folder` are picked up as
-    further micro-batches, so the same job serves backfill and continuous arrival.
+    A table stored as a folder of Parquet files is streamed as that folder, so files added
+    to it later arrive as further micro-batches. A table stored as one file is streamed
+    from `folder` through a file-name filter (a stream needs a folder to watch), and new
+    files named after the table arrive the same way.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    stored = read_table(spark, folder, name)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = stored.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

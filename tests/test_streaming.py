@@ -181,3 +181,17 @@ def test_within_watermark_drops_near_repeats_and_passes_late_ones(spark, scratch
     got = sorted((r.title_key, r.offset) for r in spark.read.parquet(f"{run}/out").collect())
     assert [k for k, _ in got] == ["Mill closes", "Mill closes", "Rain ends"]
     assert ("Mill closes", 3) in got and ("Rain ends", 2) in got
+
+
+def test_stream_table_reads_file_or_folder_tables(spark, scratch):
+    from headline_analytics.tables import stream_table
+
+    run = os.path.join(scratch, f"tables-{uuid.uuid4().hex[:8]}")
+    folder_table = spark.read.parquet(f"{table_dir('sf0.001')}/prediction_log.parquet").repartition(3)
+    folder_table.write.parquet(f"{run}/prediction_log.parquet")
+    for folder in (table_dir("sf0.001"), run):
+        name = f"copy_{uuid.uuid4().hex[:6]}"
+        q = stream_table(spark, folder, "prediction_log").writeStream.format("memory").queryName(name) \
+            .option("checkpointLocation", f"{run}/ck-{name}").trigger(availableNow=True).start()
+        run_to_end(q)
+        assert spark.table(name).count() == folder_table.count()
