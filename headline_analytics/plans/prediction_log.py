@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.times import parse_utc
@@ -140,6 +141,25 @@ def prediction_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return prediction_drift(_log(spark, folder), sentiment_model(spark, folder))
 
 
+def outlet_sentiment_trend(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per outlet and UTC ingestion day: positive share, and the pooled share of the trailing `days` days.
+
+    Built on the distinct log rows with a parseable ingestion time. The trailing window runs
+    over the per-(outlet, day) counts, one row per outlet and day, so even an outlet with a
+    large share of the rows contributes only one row per day to its window partition.
+    """
+    rows = (ops.distinct_predictions(_log(spark, folder))
+            .withColumn("ingested", parse_utc("ingested_at")).where(F.col("ingested").isNotNull())
+            .withColumn("day", utc_day(F.col("ingested"))))
+    daily = sentiment_split(rows, ["source", "day"])
+    trailing = (Window.partitionBy("source").orderBy(F.unix_date("day"))
+                .rangeBetween(-(days - 1), Window.currentRow))
+    pos = F.sum("n_positive").over(trailing)
+    total = F.sum(F.col("n_positive") + F.col("n_negative")).over(trailing)
+    return daily.select("source", "day", "n_positive", "n_negative", "share_positive",
+                        (pos / total).alias("share_positive_7d"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUP_PREDICTION_LOG_SQL = """
@@ -220,3 +240,13 @@ c AS (SELECT sentiment, term, count(*) AS n FROM t GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY n DESC, term) AS rank FROM c)
 SELECT sentiment, rank::INT AS rank, term, n FROM r WHERE rank <= 20
 """
+
+OUTLET_SENTIMENT_TREND_SQL = f"""
+WITH t AS (SELECT source, CAST({sql_utc('ingested_at')} AS DATE) AS day, prediction FROM {DISTINCT_LOG}),
+d AS (SELECT source, day, count(*) FILTER (WHERE prediction = 1) AS n_positive,
+             count(*) FILTER (WHERE prediction IS DISTINCT FROM 1) AS n_negative
+      FROM t WHERE day IS NOT NULL GROUP BY ALL)
+SELECT source, day, n_positive, n_negative, n_positive / (n_positive + n_negative) AS share_positive,
+       sum(n_positive) OVER w / sum(n_positive + n_negative) OVER w AS share_positive_7d
+FROM d WINDOW w AS (PARTITION BY source ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
