@@ -89,3 +89,11 @@ def stream_score_landed_responses(spark: SparkSession, folder: str) -> DataFrame
     run_to_end(scoring)
     run_to_end(quarantine)
     return spark.read.parquet(f"{run}/predictions")
+
+
+def stream_quarantine_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming twin of the topic quarantine: rejected records with their reason, appended as they arrive."""
+    run = new_run_dir(spark, "stream_quarantine_topic")
+    run_to_end(jobs.quarantine_topic(stream_table(spark, folder, "topic_records"),
+                                     f"{run}/quarantine", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/quarantine")

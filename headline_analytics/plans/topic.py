@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from headline_analytics.functions.messages import decode_utf8, parse_message
+from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.text import has_key, title_key
 from headline_analytics.operators.clean import keyed_titles
 from headline_analytics.plans.common import decoded_topic
-from headline_analytics.sources.messages import RECORD_ID, distinct_records
+from headline_analytics.sources.messages import RECORD_ID, distinct_records, rejection_reasons
 from headline_analytics.tables import new_run_dir, read_table
 
 DECODED_OUT = ["partition", "offset", "msg_key", "title", "description", "source", "url",
@@ -39,14 +39,7 @@ def drop_blank_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_messages(records: DataFrame) -> DataFrame:
     """Distinct records that cannot yield a scored headline, with the first reason that applies."""
-    text = decode_utf8("value")
-    m = parse_message(text)
-    reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-              .when(m.getField("corrupt"), F.lit("malformed"))
-              .when(~has_key(m.getField("title")), F.lit("blank_title")))
-    return (distinct_records(records.select(*RECORD_ID, "value"))
-            .select("partition", "offset", reason.alias("reason"), text.alias("raw"))
-            .where(F.col("reason").isNotNull()))
+    return rejection_reasons(distinct_records(records.select(*RECORD_ID, "value")))
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headline_analytics.functions.messages import decode_utf8, with_message_fields
+from headline_analytics.functions.messages import decode_utf8, parse_message, with_message_fields
+from headline_analytics.functions.text import has_key
 from headline_analytics.functions.times import parse_utc
 
 # The columns a Kafka source delivers (headers are not requested).
@@ -69,3 +70,17 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("publishedAt").alias("published_raw"),
         F.col("ingestedAt").alias("ingested_raw"),
         "corrupt", "broker_time")
+
+
+def rejection_reasons(records: DataFrame) -> DataFrame:
+    """Records that cannot yield a scored headline, with the first reason that applies.
+
+    Works on batches and streams alike; de-duplicate the records first.
+    """
+    text = decode_utf8("value")
+    m = parse_message(text)
+    reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
+              .when(m.getField("corrupt"), F.lit("malformed"))
+              .when(~has_key(m.getField("title")), F.lit("blank_title")))
+    return (records.select("partition", "offset", reason.alias("reason"), text.alias("raw"))
+            .where(F.col("reason").isNotNull()))

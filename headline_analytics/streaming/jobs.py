@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.times import parse_utc
-from headline_analytics.sources.messages import decode_records
+from headline_analytics.sources.messages import decode_records, rejection_reasons
 from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import operators as ops
 from headline_analytics.streaming.sinks import append_table, preview_table, upsert_changelog
@@ -113,3 +113,9 @@ def score_landed_responses(responses: DataFrame, model: PipelineModel, table: st
               .withColumn("ingested_at", F.current_timestamp())
               .select("title_key", "title", "source", "url", "published_at", "prob", "prediction", "ingested_at"))
     return append_table(scored, table, checkpoint, trigger), q_bad
+
+
+def quarantine_topic(records: DataFrame, table: str, checkpoint: str, delay: str = "1 day",
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append rejected topic records (tombstone, malformed, blank title) with their reason as they arrive."""
+    return append_table(rejection_reasons(ops.dedup_records(records, delay)), table, checkpoint, trigger)

@@ -195,3 +195,10 @@ def test_stream_table_reads_file_or_folder_tables(spark, scratch):
             .option("checkpointLocation", f"{run}/ck-{name}").trigger(availableNow=True).start()
         run_to_end(q)
         assert spark.table(name).count() == folder_table.count()
+
+
+def test_quarantine_stream_equals_batch(spark):
+    folder = table_dir("odd")
+    streamed = sorted(tuple(r) for r in streams.stream_quarantine_topic(spark, folder).collect())
+    batch = sorted(tuple(r) for r in topic.quarantine_bad_messages(spark, folder).collect())
+    assert streamed == batch
