@@ -27,3 +27,12 @@ def published_or(col, fallback) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     fb = F.col(fallback) if isinstance(fallback, str) else fallback
     return F.when(F.coalesce(c, F.lit("")) == F.lit(""), fb).otherwise(parse_utc(c))
+
+
+_DAY_SECONDS = 86400
+
+
+def utc_day(ts) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / _DAY_SECONDS).cast("int"))

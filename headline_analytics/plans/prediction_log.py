@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from headline_analytics.functions.labels import sentiment_label
-from headline_analytics.functions.times import parse_utc
+from headline_analytics.functions.times import parse_utc, utc_day
 from headline_analytics.model import score
 from headline_analytics.operators import predictions as ops
 from headline_analytics.operators.counts import merge_counts, sentiment_counts, sentiment_split
@@ -19,7 +19,6 @@ from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
 from headline_analytics.plans.sql_fragments import sentiment as sql_sentiment
 from headline_analytics.plans.sql_fragments import strip as sql_strip
 from headline_analytics.plans.sql_fragments import terms as sql_terms
-from headline_analytics.plans.topic import utc_day
 from headline_analytics.tables import new_run_dir, read_table
 
 

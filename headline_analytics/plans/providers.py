@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_analytics.functions.times import utc_day
 from headline_analytics.model import score
 from headline_analytics.operators import clean
 from headline_analytics.operators.snapshots import commit_snapshot, read_optional, read_sidecar, read_snapshot
@@ -14,6 +15,7 @@ from headline_analytics.operators.topk import newest_articles as newest
 from headline_analytics.plans.common import articles, sentiment_model
 from headline_analytics.plans.sql_fragments import articles_cte, first_per_title, strip as sql_strip
 from headline_analytics.sources import providers as prov
+from headline_analytics.streaming.jobs import INGEST_DAY
 from headline_analytics.tables import new_run_dir, read_table
 
 ARTICLE_OUT = ["response_id", "pos", "title", "description", "source", "url", "published_at"]
@@ -200,7 +202,8 @@ def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, pre
     """Score the first article of each title key not yet in the predictions table and append it.
 
     Keys already present are skipped with a left anti join, so rerunning over the same
-    input appends nothing. Times are stored as UTC timestamps. Returns the table.
+    input appends nothing. Times are stored as UTC timestamps and the table is partitioned
+    by the UTC day of ingestion. Returns the table.
     """
     firsts = clean.dedup_titles(articles_df)
     existing = read_optional(spark, predictions_path)
@@ -208,8 +211,9 @@ def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, pre
         firsts = firsts.join(existing.select("title_key"), "title_key", "left_anti")
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
     (score(firsts, model, "title").withColumn("ingested_at", stamp)
-     .select(*PREDICTION_TABLE).write.mode("append").parquet(predictions_path))
-    return spark.read.parquet(predictions_path)
+     .select(*PREDICTION_TABLE).withColumn(INGEST_DAY, utc_day("ingested_at"))
+     .write.mode("append").partitionBy(INGEST_DAY).parquet(predictions_path))
+    return spark.read.parquet(predictions_path).select(*PREDICTION_TABLE)
 
 
 def backfill_score_articles(spark: SparkSession, folder: str) -> DataFrame:

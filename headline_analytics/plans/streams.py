@@ -23,7 +23,7 @@ def stream_score_topic(spark: SparkSession, folder: str) -> DataFrame:
     model = sentiment_model(spark, folder)
     run_to_end(jobs.score_topic(stream_table(spark, folder, "topic_records"), model,
                                 f"{run}/predictions", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions").select(*jobs.TOPIC_PREDICTION_COLUMNS)
 
 
 def stream_score_topic_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def stream_score_landed_responses(spark: SparkSession, folder: str) -> DataFrame
         f"{run}/predictions", f"{run}/checkpoint", f"{run}/quarantine", f"{run}/quarantine_checkpoint")
     run_to_end(scoring)
     run_to_end(quarantine)
-    return spark.read.parquet(f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions").drop(jobs.INGEST_DAY)
 
 
 def stream_quarantine_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.text import has_key, title_key
+from headline_analytics.functions.times import utc_day
 from headline_analytics.operators.clean import keyed_titles
 from headline_analytics.plans.common import decoded_topic
 from headline_analytics.sources.messages import RECORD_ID, distinct_records, rejection_reasons
@@ -15,18 +16,12 @@ from headline_analytics.tables import new_run_dir, read_table
 
 DECODED_OUT = ["partition", "offset", "msg_key", "title", "description", "source", "url",
                "published_at", "ingested_at", "corrupt", "broker_time"]
-DAY_SECONDS = 86400
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_records")
 
 
-def utc_day(ts) -> F.Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
-
-
 def decode_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed article-message columns of each distinct record, malformed values flagged."""
     return decoded_topic(spark, folder, DECODED_OUT).select(*DECODED_OUT)

@@ -14,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.messages import decode_utf8
-from headline_analytics.functions.times import parse_utc
+from headline_analytics.functions.times import parse_utc, utc_day
 from headline_analytics.sources.messages import decode_records, rejection_reasons
 from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import operators as ops
 from headline_analytics.streaming.sinks import append_table, preview_table, upsert_changelog
 
+# Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
+# only the newest partitions (see operators.topk.latest_in_newest_days).
+INGEST_DAY = "ingest_day"
 TOPIC_PREDICTION_COLUMNS = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
 
 
@@ -87,8 +90,9 @@ def run_pipeline(articles: DataFrame, model: PipelineModel, table: str, checkpoi
     predictions, all in one checkpointed query.
     """
     new_titles = ops.dedup_titles_forever(articles)
-    scored = ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
-    return append_table(scored, table, checkpoint, trigger)
+    scored = (ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
+              .withColumn(INGEST_DAY, utc_day("ingested_at")))
+    return append_table(scored, table, checkpoint, trigger, partition_by=[INGEST_DAY])
 
 
 def score_message_files(lines: DataFrame, model: PipelineModel, table: str, checkpoint: str,
@@ -111,8 +115,9 @@ def score_landed_responses(responses: DataFrame, model: PipelineModel, table: st
     new_titles = ops.dedup_titles_forever(articles)
     scored = (ops.score_titles(new_titles, model)
               .withColumn("ingested_at", F.current_timestamp())
-              .select("title_key", "title", "source", "url", "published_at", "prob", "prediction", "ingested_at"))
-    return append_table(scored, table, checkpoint, trigger), q_bad
+              .select("title_key", "title", "source", "url", "published_at", "prob", "prediction", "ingested_at")
+              .withColumn(INGEST_DAY, utc_day("ingested_at")))
+    return append_table(scored, table, checkpoint, trigger, partition_by=[INGEST_DAY]), q_bad
 
 
 def quarantine_topic(records: DataFrame, table: str, checkpoint: str, delay: str = "1 day",

@@ -64,3 +64,24 @@ def test_search_and_stamp(spark):
     art = spark.createDataFrame([("t", "d", "s", "u", at)], "title string, description string, source string, "
                                                              "url string, published_at timestamp")
     assert stamp_ingestion(art, at).first().ingested_at == at
+
+
+def test_latest_in_newest_days_equals_full_top_k(spark, scratch):
+    import os
+    import uuid
+
+    from headline_analytics.functions.times import parse_utc, utc_day
+    from headline_analytics.operators.topk import latest_first, latest_in_newest_days
+    from tests.support import table_dir
+
+    path = os.path.join(scratch, f"by-day-{uuid.uuid4().hex[:6]}")
+    log = spark.read.parquet(f"{table_dir('sf0.01')}/prediction_log.parquet") \
+        .withColumn("ingested_at", parse_utc("ingested_at"))
+    log.withColumn("ingest_day", utc_day("ingested_at")).write.partitionBy("ingest_day").parquet(path)
+    table = spark.read.parquet(path)
+    n_dated = table.where("ingested_at IS NOT NULL").count()
+    for n in (1, 50, 200, n_dated + 10):
+        cols = ["ingested_at", "url", "title"]
+        got = [tuple(r) for r in latest_in_newest_days(spark, path, n).select(*cols).collect()]
+        want = [tuple(r) for r in latest_first(table, n, "ingested_at").select(*cols).collect()]
+        assert got == want, n
