@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from headline_analytics.functions.times import utc_day
 from headline_analytics.model import score
@@ -155,31 +157,50 @@ def merge_seen_titles(spark: SparkSession, folder: str) -> DataFrame:
 _WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def _write_messages(rows: DataFrame, path: str) -> None:
+    message = F.struct("title", "description", "source", "url",
+                       F.col("published_at").alias("publishedAt"), F.col("ingested_at").alias("ingestedAt"))
+    rows.select(F.to_json(message, _WIRE_TIME).alias("value")).write.mode("overwrite").text(path)
+
+
+def _publish_pending(spark: SparkSession, outbox: str) -> None:
+    """Write the messages of any staged run whose messages are missing (a run stopped between steps)."""
+    staged = read_optional(spark, f"{outbox}/rows")
+    if staged is None:
+        return
+    try:
+        sent = {r.run for r in spark.read.text(f"{outbox}/messages").select("run").distinct().collect()}
+    except AnalysisException:
+        sent = set()
+    for (run,) in staged.select("run").distinct().collect():
+        if run not in sent:
+            _write_messages(staged.where(F.col("run") == run), f"{outbox}/messages/run={run}")
+
+
 def produce_messages(spark: SparkSession, articles_df: DataFrame, outbox: str,
                      at: datetime | None = None) -> DataFrame:
-    """Publish each title key once ever as a six-field JSON message.
+    """Publish each title key once ever as a six-field JSON message (an outbox).
 
     The first article per non-empty key (by fetch time, response, position) is kept with
-    its unstripped title; keys already recorded in `outbox/seen_keys` are skipped. The
-    stamped rows are written once, and both the JSON lines and the key record are derived
-    from that written copy, so one ingestion time is published per message. A restarted
-    run repeats no key that a completed run published.
+    its unstripped title; keys already staged in `outbox/rows` by earlier runs are skipped.
+    The stamped rows are staged first, under `run=<id>`, and are the record of published
+    keys; the JSON lines are then derived from them, so each message carries the one
+    ingestion time that was staged. A run stopped between the two steps is completed by the
+    next run before it stages anything new, so no key is lost or published twice.
+    Returns this run's rows.
     """
-    seen_path = f"{outbox}/seen_keys"
+    _publish_pending(spark, outbox)
     firsts = clean.dedup_titles(articles_df)
-    seen = read_optional(spark, seen_path)
-    if seen is not None:
-        firsts = firsts.join(seen.select("title_key"), "title_key", "left_anti")
+    staged = read_optional(spark, f"{outbox}/rows")
+    if staged is not None:
+        firsts = firsts.join(staged.select("title_key"), "title_key", "left_anti")
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    run = new_run_dir(spark, "messages").rsplit("/", 1)[1]
-    rows_path = f"{outbox}/rows/{run}"
+    run = uuid.uuid4().hex[:12]
+    rows_path = f"{outbox}/rows/run={run}"
     (firsts.select("title_key", *clean.ARTICLE_FIELDS, stamp.alias("ingested_at"))
      .write.mode("overwrite").parquet(rows_path))
     rows = spark.read.parquet(rows_path)
-    message = F.struct("title", "description", "source", "url",
-                       F.col("published_at").alias("publishedAt"), F.col("ingested_at").alias("ingestedAt"))
-    rows.select(F.to_json(message, _WIRE_TIME).alias("value")).write.mode("overwrite").text(f"{outbox}/messages/{run}")
-    rows.select("title_key").write.mode("append").parquet(seen_path)
+    _write_messages(rows, f"{outbox}/messages/run={run}")
     return rows
 
 

@@ -60,7 +60,7 @@ def test_producer_never_repeats_a_key(spark, scratch):
     assert len(keys) == len(set(keys)) and third.count() == 0
     once = produce_messages(spark, normalize_articles(_responses(spark)), outbox + "-once")
     assert set(keys) == {r.title_key for r in once.collect()}
-    lines = spark.read.option("recursiveFileLookup", "true").text(f"{outbox}/messages")
+    lines = spark.read.text(f"{outbox}/messages")
     parsed = lines.select(F.from_json("value", "title string, ingestedAt string, publishedAt string").alias("m"))
     assert parsed.where("m.title IS NULL OR m.ingestedAt IS NULL").count() == 0
     assert parsed.count() == len(keys)
@@ -87,3 +87,19 @@ def test_latest_per_title_upserts_compose(spark, scratch):
     first, rest = log.randomSplit([0.5, 0.5], seed=7)
     upsert_latest_per_title(spark, rest, path)
     assert _rows(upsert_latest_per_title(spark, first, path), cols) == whole
+
+
+
+def test_producer_completes_a_stopped_run(spark, scratch):
+    from headline_analytics.operators.clean import ARTICLE_FIELDS, dedup_titles
+
+    outbox = os.path.join(scratch, f"outbox-stop-{uuid.uuid4().hex[:6]}")
+    a, b = _halves(_responses(spark))
+    # the state a run leaves when stopped after staging its rows: rows without messages
+    staged = dedup_titles(normalize_articles(a)).select("title_key", *ARTICLE_FIELDS, F.current_timestamp().alias("ingested_at"))
+    staged.write.parquet(f"{outbox}/rows/run=stopped")
+    produce_messages(spark, normalize_articles(a.unionByName(b)), outbox)
+    messages = spark.read.text(f"{outbox}/messages")
+    assert messages.where(F.col("run") == "stopped").count() == staged.count()
+    keys = [r.title_key for r in spark.read.parquet(f"{outbox}/rows").select("title_key").collect()]
+    assert len(keys) == len(set(keys)) and messages.count() == len(keys)
