@@ -23,7 +23,7 @@ def stream_score_topic(spark: SparkSession, folder: str) -> DataFrame:
     model = sentiment_model(spark, folder)
     run_to_end(jobs.score_topic(stream_table(spark, folder, "topic_records"), model,
                                 f"{run}/predictions", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/predictions").select(*jobs.TOPIC_PREDICTION_COLUMNS)
+    return spark.read.parquet(f"{run}/predictions").select(*jobs.PREDICTION_TABLE_COLUMNS)
 
 
 def stream_score_topic_unfiltered(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from headline_analytics.streaming.sinks import append_table, preview_table, upse
 # Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
 # only the newest partitions (see operators.topk.latest_in_newest_days).
 INGEST_DAY = "ingest_day"
-TOPIC_PREDICTION_COLUMNS = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
+PREDICTION_TABLE_COLUMNS = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
 
 
 def score_topic(records: DataFrame, model: PipelineModel, table: str, checkpoint: str,
@@ -90,7 +90,7 @@ def run_pipeline(articles: DataFrame, model: PipelineModel, table: str, checkpoi
     predictions, all in one checkpointed query.
     """
     new_titles = ops.dedup_titles_forever(articles)
-    scored = (ops.score_titles(new_titles, model).select(*TOPIC_PREDICTION_COLUMNS)
+    scored = (ops.score_titles(new_titles, model).select(*PREDICTION_TABLE_COLUMNS)
               .withColumn(INGEST_DAY, utc_day("ingested_at")))
     return append_table(scored, table, checkpoint, trigger, partition_by=[INGEST_DAY])
 

@@ -11,9 +11,6 @@ from headline_analytics.model import score
 from headline_analytics.operators.clean import keyed_titles
 from headline_analytics.sources.messages import RECORD_ID
 
-PREDICTION_COLUMNS = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
-
-
 def dedup_titles_forever(stream: DataFrame, title_col: str = "title") -> DataFrame:
     """Emit each non-empty title key once across all micro-batches and restarts.
 
