@@ -21,20 +21,25 @@ KAFKA_SCHEMA = T.StructType([
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Source options for subscribing to `topic`, from the latest offsets by default."""
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to `topic`, from the latest offsets by default.
 
     Needs the spark-sql-kafka connector on the classpath. Progress is tracked in the
-    checkpoint of whichever query consumes the stream.
+    checkpoint of whichever query consumes the stream; `max_offsets_per_trigger` bounds the
+    size of each micro-batch.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load()
+    options = kafka_options(servers, topic, starting_offsets, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

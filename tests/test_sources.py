@@ -58,3 +58,20 @@ def test_labelled_corpus_rejects(spark):
     assert sorted(r.text_id for r in labelled_corpus(df).collect()) == [1, 7]
     reasons = {r.text_id: r.reason for r in rejected_corpus_rows(df).collect()}
     assert reasons == {2: "blank_text", 3: "unknown_label", 4: "unknown_label", 5: "blank_text", 6: "unknown_label"}
+
+
+def test_kafka_subscription_options(spark):
+    import pytest
+
+    from headline_analytics.sources.messages import kafka_options, read_kafka
+
+    assert kafka_options("broker:9092", "news-headlines") == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "news-headlines", "startingOffsets": "latest"}
+    assert kafka_options("b:9092", "t", "earliest", 10000)["maxOffsetsPerTrigger"] == "10000"
+    try:
+        read_kafka(spark, "broker:9092", "news-headlines")
+    except Exception as exc:
+        # without the connector on the classpath the source cannot be found
+        assert "kafka" in str(exc).lower()
+    else:
+        pytest.skip("kafka connector present; subscribing needs a broker")
