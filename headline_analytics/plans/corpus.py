@@ -13,10 +13,11 @@ from headline_analytics.operators import features as feat
 from headline_analytics.operators.auc import area_under_roc as auc_frame
 from headline_analytics.operators.auc import exact_auc
 from headline_analytics.plans.common import sentiment_model
-from headline_analytics.sources.corpus import LABELS, labelled_corpus as usable, rejected_corpus_rows
 from headline_analytics.plans.sql_fragments import bucket_ctes
 from headline_analytics.plans.sql_fragments import strip as sql_strip
 from headline_analytics.plans.sql_fragments import terms as sql_terms
+from headline_analytics.sources.corpus import LABELS, rejected_corpus_rows
+from headline_analytics.sources.corpus import labelled_corpus as usable
 from headline_analytics.tables import new_run_dir, read_table
 
 
