@@ -202,3 +202,31 @@ def test_quarantine_stream_equals_batch(spark):
     streamed = sorted(tuple(r) for r in streams.stream_quarantine_topic(spark, folder).collect())
     batch = sorted(tuple(r) for r in topic.quarantine_bad_messages(spark, folder).collect())
     assert streamed == batch
+
+
+def test_file_stream_restart_scores_each_key_once(spark, scratch):
+    from headline_analytics.model import train_sentiment
+    from headline_analytics.sources.corpus import labelled_corpus
+
+    run = os.path.join(scratch, f"filestream-{uuid.uuid4().hex[:8]}")
+    os.makedirs(f"{run}/in")
+    model = train_sentiment(labelled_corpus(spark.read.parquet(f"{table_dir('sf0.001')}/labelled_headlines.parquet")))
+
+    def land(name, titles):
+        # made-up message lines, one file per call
+        with open(f"{run}/in/{name}", "w") as f:
+            for t in titles:
+                f.write((json.dumps({"title": t, "ingestedAt": "2025-01-06T00:00:00.000000"}) if t != "" else "") + "\n")
+
+    def run_once():
+        lines = read_message_files(spark, f"{run}/in", streaming=True)
+        run_to_end(jobs.score_message_files(lines, model, f"{run}/out", f"{run}/ck"))
+
+    land("articles-p0-000.jsonl", [" Mill closes", "", "Rain ends"])
+    run_once()
+    land("articles-p0-001.jsonl", ["Mill closes\t", "Storm hits"])
+    run_once()
+    run_once()
+    out = spark.read.parquet(f"{run}/out").collect()
+    assert sorted(r.title_key for r in out) == ["Mill closes", "Rain ends", "Storm hits"]
+    assert all(len(r.prob) == 2 and r.prediction in (0, 1) for r in out)
