@@ -230,3 +230,23 @@ def test_file_stream_restart_scores_each_key_once(spark, scratch):
     out = spark.read.parquet(f"{run}/out").collect()
     assert sorted(r.title_key for r in out) == ["Mill closes", "Rain ends", "Storm hits"]
     assert all(len(r.prob) == 2 and r.prediction in (0, 1) for r in out)
+
+
+def test_running_counts_restart_without_double_counting(spark, scratch):
+    from headline_analytics.model import train_sentiment
+    from headline_analytics.sources.corpus import labelled_corpus
+
+    run = os.path.join(scratch, f"running-{uuid.uuid4().hex[:8]}")
+    model = train_sentiment(labelled_corpus(spark.read.parquet(f"{table_dir('sf0.001')}/labelled_headlines.parquet")))
+    _records(spark, ["Mill closes", " Mill closes", "Rain ends", None], 0).write.parquet(f"{run}/src/b0")
+
+    def run_once():
+        src = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+        run_to_end(jobs.running_sentiment(src, model, f"{run}/counts", f"{run}/ck"))
+
+    run_once()
+    _records(spark, ["Rain ends", "Storm hits"], 100).write.parquet(f"{run}/src/b1")
+    run_once()
+    run_once()
+    counts = {r.sentiment: r.cnt for r in read_changelog(spark, f"{run}/counts", ["sentiment"]).collect()}
+    assert sum(counts.values()) == 3
