@@ -250,3 +250,22 @@ def test_running_counts_restart_without_double_counting(spark, scratch):
     run_once()
     counts = {r.sentiment: r.cnt for r in read_changelog(spark, f"{run}/counts", ["sentiment"]).collect()}
     assert sum(counts.values()) == 3
+
+
+def test_message_volume_restart_counts_each_record_once(spark, scratch):
+    run = os.path.join(scratch, f"volume-{uuid.uuid4().hex[:8]}")
+    first = _records(spark, ["a", "b", "c"], 0)
+    first.write.parquet(f"{run}/src/b0")
+
+    def run_once():
+        src = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+        run_to_end(jobs.message_volume(src, f"{run}/counts", f"{run}/ck"))
+
+    run_once()
+    # a re-delivered copy of offset 2 plus two new records
+    first.where("offset = 2").unionByName(_records(spark, ["d", "e"], 3)).write.parquet(f"{run}/src/b1")
+    run_once()
+    run_once()
+    got = {(r.window_start, r.msg_key): r.n_records
+           for r in read_changelog(spark, f"{run}/counts", ["window_start", "msg_key"]).collect()}
+    assert got == {(dt.datetime(2025, 1, 6, 0, 0), "Outlet"): 5}
