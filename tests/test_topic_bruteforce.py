@@ -100,3 +100,49 @@ def test_lag_quantiles_rank_error(spark, case):
         below = sum(1 for x in lags if x < r.lag_seconds)
         upto = sum(1 for x in lags if x <= r.lag_seconds)
         assert below - 0.01 * n <= r.q * n <= upto + 0.01 * n + 1
+
+
+_FORM = __import__("re").compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?")
+
+
+def _utc(text):
+    """Python reading of an accepted time string as a naive UTC datetime, else None."""
+    import datetime as dt
+
+    if text is None or not _FORM.fullmatch(text):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+def test_late_arrivals_by_source(spark, case):
+    folder, expected = case
+    timed, late = defaultdict(int), defaultdict(int)
+    for e in expected.values():
+        pub, ing = _utc(e["publishedAt"]), _utc(e["ingestedAt"])
+        if e["corrupt"] or pub is None or ing is None:
+            continue
+        timed[e["source"]] += 1
+        late[e["source"]] += (ing - pub).total_seconds() > 86400
+    got = {r.source: (r.n_timed, r.n_late) for r in topic.late_arrivals_by_source(spark, folder).collect()}
+    assert got == {s: (timed[s], late[s]) for s in timed}
+
+
+def test_new_headlines_per_day(spark, case):
+    folder, expected = case
+    first, per_day = {}, defaultdict(int)
+    for e in expected.values():
+        key = (e["title"] or "").strip()
+        if not key:
+            continue
+        day = e["broker_time"].date()
+        per_day[day] += 1
+        first[key] = min(first.get(key, day), day)
+    new = defaultdict(int)
+    for day in first.values():
+        new[day] += 1
+    got = {r.day: (r.n_new_keys, r.n_records) for r in topic.new_headlines_per_day(spark, folder).collect()}
+    assert got == {d: (n, per_day[d]) for d, n in new.items()}
