@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from headline_analytics.llm.dialogues import rotate_perspectives
 from headline_analytics.llm.mixing import mix_sources
+from headline_analytics.llm.near_duplicates import near_duplicates
 from headline_analytics.llm.packing import pack_documents
 from headline_analytics.llm.personal_data import find_personal_data
+from headline_analytics.llm.repeated_passages import remove_repeated_passages
 from headline_analytics.llm.token_planes import read_token_planes, write_token_planes
+from headline_analytics.llm.toxicity import learn_model, score_toxicity, training_sample
 from headline_analytics.tables import new_run_dir, read_table
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -59,3 +62,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix that weighs sources by the root of their size."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs).select("doc_id", "source", "mix_block", "mix_slot")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model learned from labels outside the held-out quarter."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = learn_model(training_sample(docs, labels.where(~held_out)))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document holds; kept text as its digest."""
+    kept = remove_repeated_passages(read_table(spark, folder, "documents"), new_run_dir(spark, "passages"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and how many other texts it is linked with."""
+    return near_duplicates(read_table(spark, folder, "documents"), new_run_dir(spark, "near-duplicates"))
