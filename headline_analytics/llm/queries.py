@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from headline_analytics.llm.dialogues import rotate_perspectives
 from headline_analytics.llm.mixing import mix_sources
 from headline_analytics.llm.near_duplicates import near_duplicates
+from headline_analytics.llm.near_vectors import near_vectors
 from headline_analytics.llm.packing import pack_documents
 from headline_analytics.llm.personal_data import find_personal_data
 from headline_analytics.llm.repeated_passages import remove_repeated_passages
 from headline_analytics.llm.token_planes import read_token_planes, write_token_planes
 from headline_analytics.llm.toxicity import learn_model, score_toxicity, training_sample
+from headline_analytics.llm.vector_search import nearest_by_product
 from headline_analytics.tables import new_run_dir, read_table
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -83,3 +85,17 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and how many other texts it is linked with."""
     return near_duplicates(read_table(spark, folder, "documents"), new_run_dir(spark, "near-duplicates"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth embedding."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest_by_product(rows, "id % 20 = 0", 20, new_run_dir(spark, "vector-search"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings within a label; the first of each is kept."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    found = near_vectors(rows, new_run_dir(spark, "near-vectors"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
