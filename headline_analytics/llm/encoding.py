@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 from itertools import filterfalse
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # str.split() also splits at these four, which tokenizers keep as characters of a word.
@@ -21,15 +23,20 @@ class TextEncoder:
     whole texts. Ids come as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
         self._by_word = all(self._whole(p) == b"".join(self._whole(w) for w in p.split()) for p in PROBES)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._word_ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._word_ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._marks = {m: self._whole(m) for m in ",." if self._whole("ab" + m) == self._whole("ab") + self._whole(m)}
 
     def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        coded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return array("I", coded.ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; NULL counts as the empty text."""
@@ -51,12 +58,27 @@ class TextEncoder:
         new = set(filterfalse(known.__contains__, words))
         # A word of letters before a comma or full stop has the ids of both in a row.
         stems = {w: w[:-1] for w in new if w[-1] in self._marks and w[:-1].isalpha()}
-        plain = list({stems.get(w, w) for w in new} - known.keys())
-        for word, coded in zip(plain, self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            known[word] = array("I", coded.ids).tobytes()
+        plain = list(filterfalse(known.__contains__, {stems.get(w, w) for w in new}))
+        letters = [w for w in plain if w.isalpha()]
+        if not self._learn_together(letters):
+            letters = []
+        for word in set(plain).difference(letters):
+            known[word] = self._whole(word)
         for word, stem in stems.items():
             known[word] = known[stem] + self._marks[word[-1]]
 
+    def _learn_together(self, words: list[str]) -> bool:
+        """Encode words of letters in one go, if the ids show where each word ends."""
+        ids = np.frombuffer(self._whole(" ".join(words)), np.uint32)
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        if len(ends) != len(words):
+            return False
+        coded, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self._known[word] = coded[start:end]
+            start = end
+        return True
+
 
 _encoders: dict[int, TextEncoder] = {}
 
