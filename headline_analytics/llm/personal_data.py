@@ -46,7 +46,7 @@ def _mod_97(match: Column) -> Column:
     compact = F.regexp_replace(match, " ", "")
     moved = F.concat(F.substring(compact, 5, 40), F.substring(compact, 1, 4))
     value = lambda c: F.conv(c, 36, 10).cast("int")
-    rest = F.aggregate(F.split(moved, "(?!^)"), F.lit(0),
+    rest = F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0),
                        lambda acc, c: (acc * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
     return F.length(compact).between(15, 34) & (rest == 1)
 
