@@ -7,11 +7,6 @@ from pyspark.sql import types as T
 MESSAGE_FIELDS = ["title", "description", "source", "url", "publishedAt", "ingestedAt"]
 MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in MESSAGE_FIELDS])
 
-CORRUPT_COLUMN = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(
-    MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
-
 
 def decode_utf8(col) -> Column:
     """Bytes read as UTF-8, each invalid sequence replaced by U+FFFD."""
@@ -19,6 +14,17 @@ def decode_utf8(col) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object; NULL text is not.
+
+    Inside brackets the text must read as an array of one element. That rules out what follows
+    an object, a second one included, and all that strict JSON does not allow.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.coalesce(alone & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
 def parse_message(text) -> Column:
     """Parse JSON text against the declared message schema.
 
@@ -29,8 +35,8 @@ def parse_message(text) -> Column:
     fields and corrupt true.
     """
     t = F.col(text) if isinstance(text, str) else text
-    obj = F.from_json(t, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    corrupt = t.isNotNull() & (obj.isNull() | obj.getField(CORRUPT_COLUMN).isNotNull())
+    obj = F.from_json(t, MESSAGE_SCHEMA)
+    corrupt = t.isNotNull() & ~is_json_object(t)
     fields = [F.when(~corrupt, obj.getField(f)).alias(f) for f in MESSAGE_FIELDS]
     return F.struct(*fields, corrupt.alias("corrupt"))
 

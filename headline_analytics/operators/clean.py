@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,11 @@ def keyed_titles(df: DataFrame, title_col: str = "title") -> DataFrame:
     return with_title_key(drop_blank_titles(df, title_col), title_col)
 
 
+def utc_literal(at: datetime) -> Column:
+    """A fixed instant; a datetime without a zone is read as UTC, whatever zone the session is in."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=timezone.utc)).cast("timestamp")
+
+
 def stamp_ingestion(df: DataFrame, at: datetime | Column | None = None) -> DataFrame:
     """Keep the five article fields and add `ingested_at`.
 
@@ -41,7 +46,7 @@ def stamp_ingestion(df: DataFrame, at: datetime | Column | None = None) -> DataF
     elif isinstance(at, Column):
         stamp = at
     else:
-        stamp = F.lit(at).cast("timestamp")
+        stamp = utc_literal(at)
     return df.select(*ARTICLE_FIELDS, stamp.cast("timestamp").alias("ingested_at"))
 
 

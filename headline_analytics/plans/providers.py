@@ -154,7 +154,7 @@ def merge_seen_titles(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("title_key", "first_fetched_at", "last_fetched_at", "first_url", "n_seen")
 
 
-_WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_WIRE_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 def _write_messages(rows: DataFrame, path: str) -> None:
@@ -194,7 +194,7 @@ def produce_messages(spark: SparkSession, articles_df: DataFrame, outbox: str,
     staged = read_optional(spark, f"{outbox}/rows")
     if staged is not None:
         firsts = firsts.join(staged.select("title_key"), "title_key", "left_anti")
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    stamp = clean.utc_literal(at) if at is not None else F.current_timestamp()
     run = uuid.uuid4().hex[:12]
     rows_path = f"{outbox}/rows/run={run}"
     (firsts.select("title_key", *clean.ARTICLE_FIELDS, stamp.alias("ingested_at"))
@@ -230,7 +230,7 @@ def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, pre
     existing = read_optional(spark, predictions_path)
     if existing is not None:
         firsts = firsts.join(existing.select("title_key"), "title_key", "left_anti")
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    stamp = clean.utc_literal(at) if at is not None else F.current_timestamp()
     (score(firsts, model, "title").withColumn("ingested_at", stamp)
      .select(*PREDICTION_TABLE).withColumn(INGEST_DAY, utc_day("ingested_at"))
      .write.mode("append").partitionBy(INGEST_DAY).parquet(predictions_path))

@@ -7,8 +7,6 @@ fresh run folder of the shared work folder, and returns the resulting table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_analytics.plans.common import sentiment_model
@@ -27,13 +25,12 @@ def stream_score_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_topic_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every distinct topic record into an in-memory preview table (fresh checkpoint)."""
+    """Score every distinct topic record without any filter into a table of its own."""
     run = new_run_dir(spark, "topic_preview")
-    name = f"topic_preview_{uuid.uuid4().hex[:8]}"
     model = sentiment_model(spark, folder)
     run_to_end(jobs.score_topic_unfiltered(stream_table(spark, folder, "topic_records"), model,
-                                           name, f"{run}/checkpoint"))
-    return spark.table(name)
+                                           f"{run}/scored", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/scored")
 
 
 def dedup_title_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.text import has_key, title_key
@@ -50,14 +49,14 @@ def title_keys(spark: SparkSession, folder: str) -> DataFrame:
     return titles.select("title", title_key("title").alias("title_key"))
 
 
-def approx_distinct_titles(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct title keys per decoded source.
+def approx_distinct_titles(spark: SparkSession, folder: str, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct title keys per decoded source.
 
-    `rsd` 0.01 keeps the error far inside 5% of the exact count; the sketch is merged
-    map-side, so a hot source costs one small register array per task.
+    These sketches count small groups exactly and stay within a few percent for large ones.
+    They are merged map-side, so a hot source costs one small sketch per task.
     """
     keyed = keyed_titles(decoded_topic(spark, folder, ["title", "source", "corrupt"]).where(~F.col("corrupt")))
-    return keyed.groupBy("source").agg(F.approx_count_distinct("title_key", rsd).alias("approx_distinct"))
+    return keyed.groupBy("source").agg(F.hll_sketch_estimate(F.hll_sketch_agg("title_key", log2_registers)).alias("approx_distinct"))
 
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -108,8 +107,9 @@ def messages_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
     per_key = (recs.groupBy(decode_utf8("key").alias("msg_key"))
                .agg(F.count(F.lit(1)).alias("n_records"),
                     F.size(F.collect_set("partition")).cast("long").alias("n_partitions")))
-    total = F.sum("n_records").over(Window.partitionBy())
-    return per_key.select("msg_key", "n_records", (F.col("n_records") / total).alias("share"), "n_partitions")
+    total = per_key.agg(F.sum("n_records").alias("total"))  # one row
+    return (per_key.crossJoin(F.broadcast(total))
+            .select("msg_key", "n_records", (F.col("n_records") / F.col("total")).alias("share"), "n_partitions"))
 
 
 def new_headlines_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headline_analytics.functions.messages import is_json_object
 from headline_analytics.functions.text import has_key, or_empty
 from headline_analytics.functions.times import published_or
 
@@ -32,19 +33,18 @@ NEWSDATA_ITEM = T.StructType([
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("articles", T.ArrayType(NEWSAPI_ITEM)),
     T.StructField("results", T.ArrayType(NEWSDATA_ITEM)),
-    T.StructField("_corrupt_record", _S),
 ])
 
 ARTICLE_COLUMNS = ["title", "description", "source", "url", "published_at"]
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add `doc` (the parsed body) and `parsed` (the body is a JSON object)."""
-    doc = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return (responses
-            .withColumn("doc", doc)
-            .withColumn("parsed", F.col("body").isNotNull() & F.col("doc").isNotNull()
-                        & F.col("doc._corrupt_record").isNull()))
+    """Add `doc` (the parsed body) and `parsed` (the body is a JSON object).
+
+    A field of another type than declared is NULL on its own; all others keep their values.
+    """
+    return (responses.withColumn("parsed", is_json_object(F.col("body")))
+            .withColumn("doc", F.when(F.col("parsed"), F.from_json("body", RESPONSE_SCHEMA))))
 
 
 def mapping_of(provider: Column) -> Column:

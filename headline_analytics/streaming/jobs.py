@@ -18,7 +18,7 @@ from headline_analytics.functions.times import parse_utc, utc_day
 from headline_analytics.sources.messages import decode_records, rejection_reasons
 from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import operators as ops
-from headline_analytics.streaming.sinks import append_table, preview_table, upsert_changelog
+from headline_analytics.streaming.sinks import append_table, upsert_changelog
 
 # Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
 # only the newest partitions (see operators.topk.latest_in_newest_days).
@@ -32,14 +32,14 @@ def score_topic(records: DataFrame, model: PipelineModel, table: str, checkpoint
     return run_pipeline(decode_records(records), model, table, checkpoint, trigger)
 
 
-def score_topic_unfiltered(records: DataFrame, model: PipelineModel, name: str, checkpoint: str,
-                           trigger: dict | None = None, delay: str = "1 day") -> StreamingQuery:
-    """Score every distinct record's title (NULL as '') into an in-memory preview table."""
-    decoded = decode_records(ops.dedup_records(records, delay))
+def score_topic_unfiltered(records: DataFrame, model: PipelineModel, table: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Score every distinct record's title (NULL as '') and append it to a table."""
+    decoded = decode_records(ops.dedup_records(records))
     scored = ops.score_titles(decoded, model)
     out = scored.select("partition", "offset", "title", "source", "url", "prob", "prediction",
                         F.col("published_raw").alias("published_at"), F.col("ingested_raw").alias("ingested_at"))
-    return preview_table(out, name, checkpoint, trigger)
+    return append_table(out, table, checkpoint, trigger)
 
 
 def dedup_topic_titles(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -57,9 +57,9 @@ def dedup_topic_titles_within(records: DataFrame, table: str, checkpoint: str, d
 
 
 def message_volume(records: DataFrame, table: str, checkpoint: str, window_seconds: int = 600,
-                   delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Records per outlet key in UTC-aligned windows of broker time, upserted per micro-batch."""
-    distinct = ops.dedup_records(records, delay)
+    distinct = ops.dedup_records(records)
     keyed = distinct.select("timestamp", decode_utf8("key").alias("msg_key"))
     counts = ops.window_counts(keyed, "timestamp", window_seconds, ["msg_key"], "n_records")
     return upsert_changelog(counts, table, checkpoint, trigger)
@@ -120,7 +120,6 @@ def score_landed_responses(responses: DataFrame, model: PipelineModel, table: st
     return append_table(scored, table, checkpoint, trigger, partition_by=[INGEST_DAY]), q_bad
 
 
-def quarantine_topic(records: DataFrame, table: str, checkpoint: str, delay: str = "1 day",
-                     trigger: dict | None = None) -> StreamingQuery:
+def quarantine_topic(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append rejected topic records (tombstone, malformed, blank title) with their reason as they arrive."""
-    return append_table(rejection_reasons(ops.dedup_records(records, delay)), table, checkpoint, trigger)
+    return append_table(rejection_reasons(ops.dedup_records(records)), table, checkpoint, trigger)

@@ -31,13 +31,13 @@ def dedup_titles_within(stream: DataFrame, event_time: str, delay: str, title_co
             .dropDuplicatesWithinWatermark(["title_key"]))
 
 
-def dedup_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
+def dedup_records(records: DataFrame) -> DataFrame:
     """Drop re-delivered copies of a topic record (same topic, partition and offset).
 
-    Copies carry the same broker timestamp, so a watermark on it bounds the state; a record
-    whose broker time lags the newest seen by more than `delay` is dropped as late.
+    Every record counts once, however late it arrives: the ids seen stay in the query's
+    checkpointed state store.
     """
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    return records.dropDuplicates(RECORD_ID)
 
 
 def score_titles(stream: DataFrame, model: PipelineModel) -> DataFrame:

@@ -66,18 +66,6 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return log.groupBy(*keys).agg(latest).select(*keys, "_row.*")
 
 
-def preview_table(df: DataFrame, name: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Expose the stream as an in-memory table `name` for small previews.
-
-    Every row is kept in the driver's memory, so this is for inspecting a stream, not for
-    storing one; `checkpoint` should be a fresh folder on each start, because an in-memory
-    sink cannot resume from an earlier run.
-    """
-    writer = (df.writeStream.format("memory").queryName(name).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger).start()
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with an availableNow trigger; re-raise its failure."""
     query.awaitTermination()
