@@ -124,7 +124,7 @@ _CACHE: dict[tuple[str, str], PipelineModel] = {}
 
 
 def cached_model(spark: SparkSession, key: str, build) -> PipelineModel:
-    """Fit once per session and corpus location; later jobs in the same session reuse the model."""
+    """Fit once per session and `key`, which names the state of the corpus; later jobs reuse the model."""
     k = (spark.sparkContext.applicationId, key)
     if k not in _CACHE:
         _CACHE[k] = build()

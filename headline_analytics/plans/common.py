@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headline_analytics.model import cached_model, train_sentiment
 from headline_analytics.sources.corpus import labelled_corpus
@@ -13,10 +14,16 @@ from headline_analytics.tables import read_table
 
 
 def sentiment_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model fitted on the usable rows of `labelled_headlines`, once per session and folder."""
-    def build() -> PipelineModel:
-        return train_sentiment(labelled_corpus(read_table(spark, folder, "labelled_headlines")))
-    return cached_model(spark, f"{folder.rstrip('/')}/labelled_headlines", build)
+    """The model fitted on the usable rows of `labelled_headlines`.
+
+    It is fitted once per session and state of the table: files added or changed since the
+    last fit lead to a new one.
+    """
+    labelled = read_table(spark, folder, "labelled_headlines")
+    files = labelled.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return cached_model(spark, f"{folder.rstrip('/')}/labelled_headlines {tuple(state)}",
+                        lambda: train_sentiment(labelled_corpus(labelled)))
 
 
 def articles(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:

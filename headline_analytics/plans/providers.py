@@ -17,6 +17,7 @@ from headline_analytics.operators.topk import newest_articles as newest
 from headline_analytics.plans.common import articles, sentiment_model
 from headline_analytics.plans.sql_fragments import articles_cte, first_per_title, strip as sql_strip
 from headline_analytics.sources import providers as prov
+from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS, read_scored_titles
 from headline_analytics.streaming.jobs import INGEST_DAY
 from headline_analytics.tables import new_run_dir, read_table
 
@@ -215,9 +216,6 @@ def score_articles(spark: SparkSession, folder: str) -> DataFrame:
     return score(articles(spark, folder), model, "title").select("response_id", "pos", "prob", "prediction")
 
 
-PREDICTION_TABLE = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
-
-
 def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, predictions_path: str,
                          at: datetime | None = None) -> DataFrame:
     """Score the first article of each title key not yet in the predictions table and append it.
@@ -232,9 +230,9 @@ def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, pre
         firsts = firsts.join(existing.select("title_key"), "title_key", "left_anti")
     stamp = clean.utc_literal(at) if at is not None else F.current_timestamp()
     (score(firsts, model, "title").withColumn("ingested_at", stamp)
-     .select(*PREDICTION_TABLE).withColumn(INGEST_DAY, utc_day("ingested_at"))
+     .select(*PREDICTION_TABLE_COLUMNS).withColumn(INGEST_DAY, utc_day("ingested_at"))
      .write.mode("append").partitionBy(INGEST_DAY).parquet(predictions_path))
-    return spark.read.parquet(predictions_path).select(*PREDICTION_TABLE)
+    return read_scored_titles(spark, predictions_path)
 
 
 def backfill_score_articles(spark: SparkSession, folder: str) -> DataFrame:

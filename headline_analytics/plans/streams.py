@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_analytics.plans.common import sentiment_model
+from headline_analytics.sources.predictions import read_scored_titles
 from headline_analytics.streaming import jobs
 from headline_analytics.streaming.sinks import read_changelog, run_to_end
 from headline_analytics.tables import new_run_dir, stream_table
@@ -21,7 +22,7 @@ def stream_score_topic(spark: SparkSession, folder: str) -> DataFrame:
     model = sentiment_model(spark, folder)
     run_to_end(jobs.score_topic(stream_table(spark, folder, "topic_records"), model,
                                 f"{run}/predictions", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/predictions").select(*jobs.PREDICTION_TABLE_COLUMNS)
+    return read_scored_titles(spark, f"{run}/predictions")
 
 
 def stream_score_topic_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_score_landed_responses(spark: SparkSession, folder: str) -> DataFrame
         f"{run}/predictions", f"{run}/checkpoint", f"{run}/quarantine", f"{run}/quarantine_checkpoint")
     run_to_end(scoring)
     run_to_end(quarantine)
-    return spark.read.parquet(f"{run}/predictions").drop(jobs.INGEST_DAY)
+    return read_scored_titles(spark, f"{run}/predictions")
 
 
 def stream_quarantine_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.times import parse_utc, utc_day
 from headline_analytics.sources.messages import decode_records, rejection_reasons
+from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
 from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import operators as ops
 from headline_analytics.streaming.sinks import append_table, upsert_changelog
@@ -23,7 +24,6 @@ from headline_analytics.streaming.sinks import append_table, upsert_changelog
 # Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
 # only the newest partitions (see operators.topk.latest_in_newest_days).
 INGEST_DAY = "ingest_day"
-PREDICTION_TABLE_COLUMNS = ["title_key", "title", "source", "url", "prob", "prediction", "published_at", "ingested_at"]
 
 
 def score_topic(records: DataFrame, model: PipelineModel, table: str, checkpoint: str,
@@ -115,7 +115,7 @@ def score_landed_responses(responses: DataFrame, model: PipelineModel, table: st
     new_titles = ops.dedup_titles_forever(articles)
     scored = (ops.score_titles(new_titles, model)
               .withColumn("ingested_at", F.current_timestamp())
-              .select("title_key", "title", "source", "url", "published_at", "prob", "prediction", "ingested_at")
+              .select(*PREDICTION_TABLE_COLUMNS)
               .withColumn(INGEST_DAY, utc_day("ingested_at")))
     return append_table(scored, table, checkpoint, trigger, partition_by=[INGEST_DAY]), q_bad
 

@@ -11,14 +11,23 @@ from headline_analytics.model import score
 from headline_analytics.operators.clean import keyed_titles
 from headline_analytics.sources.messages import RECORD_ID
 
+SALTS = 16
+
+
 def dedup_titles_forever(stream: DataFrame, title_col: str = "title") -> DataFrame:
     """Emit each non-empty title key once across all micro-batches and restarts.
 
     The seen keys live in the query's checkpointed state store and never expire; use the
     RocksDB provider so the state can outgrow memory. Which row of a key is emitted within
     one micro-batch is not defined.
+
+    A title may make up a large share of the rows. Its copies are first spread over `SALTS`
+    tasks by a hash of the whole row, and only the first of each goes on to the task that
+    decides for the key.
     """
-    return keyed_titles(stream, title_col).dropDuplicates(["title_key"])
+    salt = F.pmod(F.xxhash64(*stream.columns), F.lit(SALTS))
+    return (keyed_titles(stream, title_col).withColumn("_salt", salt).dropDuplicates(["title_key", "_salt"])
+            .drop("_salt").dropDuplicates(["title_key"]))
 
 
 def dedup_titles_within(stream: DataFrame, event_time: str, delay: str, title_col: str = "title") -> DataFrame:

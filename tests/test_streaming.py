@@ -269,3 +269,50 @@ def test_message_volume_restart_counts_each_record_once(spark, scratch):
     got = {(r.window_start, r.msg_key): r.n_records
            for r in read_changelog(spark, f"{run}/counts", ["window_start", "msg_key"]).collect()}
     assert got == {(dt.datetime(2025, 1, 6, 0, 0), "Outlet"): 5}
+
+
+def test_copies_of_a_hot_title_are_spread_before_the_final_choice(spark, scratch):
+    run = os.path.join(scratch, f"hot-{uuid.uuid4().hex[:8]}")
+    for part in range(4):
+        _records(spark, ["Mill closes"] * 200 + [f"Other {part}"], part * 1000).coalesce(1).write.parquet(f"{run}/src/b{part}")
+    source = (spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(f"{run}/src"))
+    query = jobs.dedup_topic_titles(source, f"{run}/out", f"{run}/ck")
+    run_to_end(query)
+    keys = [r.title_key for r in spark.read.parquet(f"{run}/out").collect()]
+    assert sorted(keys) == ["Mill closes", "Other 0", "Other 1", "Other 2", "Other 3"]
+    final, spread = query.recentProgress[0].stateOperators
+    assert (final.numRowsTotal, spread.numRowsTotal > 10) == (2, True)
+
+
+def test_reports_read_the_table_a_scoring_stream_wrote(spark, scratch):
+    from headline_analytics.operators.predictions import label_predictions
+    from headline_analytics.plans.common import sentiment_model
+    from headline_analytics.sources.predictions import read_predictions
+
+    run = os.path.join(scratch, f"shared-{uuid.uuid4().hex[:8]}")
+    model = sentiment_model(spark, table_dir("sf0.001"))
+
+    def score_new():
+        source = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+        run_to_end(jobs.score_topic(source, model, f"{run}/table", f"{run}/ck"))
+        return sorted(r.title for r in label_predictions(read_predictions(spark, f"{run}/table")).collect())
+
+    _records(spark, [None, " "], 0).write.parquet(f"{run}/src/b0")
+    assert score_new() == []  # nothing was scored, and the reports can still read the table
+    _records(spark, ["Mill closes", "Mill reopens"], 100).write.parquet(f"{run}/src/b1")
+    assert score_new() == ["Mill closes", "Mill reopens"]
+
+
+def test_new_labels_lead_to_a_new_model(spark, scratch):
+    from headline_analytics.plans.common import sentiment_model
+
+    folder = os.path.join(scratch, f"labels-{uuid.uuid4().hex[:8]}")
+    table = f"{folder}/labelled_headlines.parquet"
+    rows = spark.createDataFrame([(1, "profits soar", "Positive"), (2, "profits rise", "Positive"), (3, "mill burns", "Negative")],
+                                 "text_id long, text string, label_str string")  # made-up headlines
+    rows.write.parquet(table)
+    first = sentiment_model(spark, folder)
+    assert sentiment_model(spark, folder) is first
+    rows.write.mode("append").parquet(table)
+    assert sentiment_model(spark, folder) is not first
