@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no folder yet, or one without data files
+
 
 def _log_path(base: str) -> str:
     return f"{base}/_versions"
@@ -20,8 +22,10 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at `path`, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def current_version(spark: SparkSession, base: str) -> int | None:

@@ -171,7 +171,9 @@ def _publish_pending(spark: SparkSession, outbox: str) -> None:
         return
     try:
         sent = {r.run for r in spark.read.text(f"{outbox}/messages").select("run").distinct().collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         sent = set()
     for (run,) in staged.select("run").distinct().collect():
         if run not in sent:

@@ -18,7 +18,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     A table stored as a folder of Parquet files is streamed as that folder, so files added
     to it later arrive as further micro-batches. A table stored as one file is streamed
     from `folder` through a file-name filter (a stream needs a folder to watch), and new
-    files named after the table arrive the same way.
+    files named `<name>-*.parquet` arrive the same way.
     """
     stored = read_table(spark, folder, name)
     path = f"{folder.rstrip('/')}/{name}.parquet"
@@ -28,7 +28,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if single_file:
-        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+        return reader.option("pathGlobFilter", f"{{{name},{name}-*}}.parquet").parquet(folder)
     return reader.parquet(path)
 
 

@@ -3,10 +3,12 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from headline_analytics.model import train_sentiment
 from headline_analytics.operators.predictions import latest_per_title
+from headline_analytics.operators.snapshots import read_optional
 from headline_analytics.plans.prediction_log import upsert_latest_per_title
 from headline_analytics.plans.providers import (backfill_predictions, ingest_responses, merge_seen_titles_table,
                                                 produce_messages)
@@ -103,3 +105,15 @@ def test_producer_completes_a_stopped_run(spark, scratch):
     assert messages.where(F.col("run") == "stopped").count() == staged.count()
     keys = [r.title_key for r in spark.read.parquet(f"{outbox}/rows").select("title_key").collect()]
     assert len(keys) == len(set(keys)) and messages.count() == len(keys)
+
+
+def test_only_a_table_never_written_counts_as_missing(spark, scratch):
+    base = os.path.join(scratch, f"optional-{uuid.uuid4().hex[:8]}")
+    assert read_optional(spark, f"{base}/none") is None
+    os.makedirs(f"{base}/empty")
+    assert read_optional(spark, f"{base}/empty") is None
+    os.makedirs(f"{base}/broken")
+    with open(f"{base}/broken/part-0.parquet", "w") as file:
+        file.write("made-up text that is not Parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_optional(spark, f"{base}/broken")
