@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headline_analytics.model import cached_model, train_sentiment
+from headline_analytics.functions.times import utc_day
+from headline_analytics.model import cached_model, score, train_sentiment
+from headline_analytics.operators.snapshots import read_optional
 from headline_analytics.sources.corpus import labelled_corpus
 from headline_analytics.sources.messages import decode_records, distinct_records
+from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
 from headline_analytics.sources.providers import normalize_articles
+from headline_analytics.streaming.jobs import INGEST_DAY
 from headline_analytics.tables import read_table
 
 
@@ -40,3 +46,21 @@ def decoded_topic(spark: SparkSession, folder: str, columns: list[str] | None =
     decoded = decode_records(read_table(spark, folder, "topic_records"))
     keep = [c for c in (columns or decoded.columns) if c not in ("topic", "partition", "offset")]
     return distinct_records(decoded.select("topic", "partition", "offset", *keep))
+
+
+def append_predictions(predictions: DataFrame, table: str, extra: Sequence[str] = ()) -> None:
+    """Append rows to a predictions table, one folder per UTC day of ingestion.
+
+    Rows are regrouped by day first, so that a day gets few files; adaptive execution splits
+    the days that are too large for one task.
+    """
+    (predictions.select(*PREDICTION_TABLE_COLUMNS, *extra).withColumn(INGEST_DAY, utc_day("ingested_at"))
+     .hint("rebalance", INGEST_DAY).write.mode("append").partitionBy(INGEST_DAY).parquet(table))
+
+
+def score_new_titles(spark: SparkSession, firsts: DataFrame, model: PipelineModel, table: str) -> None:
+    """Score the rows (one per `title_key`) whose key the predictions table lacks, and append them."""
+    existing = read_optional(spark, table)
+    if existing is not None:
+        firsts = firsts.join(existing.select("title_key").distinct(), "title_key", "left_anti")
+    append_predictions(score(firsts, model, "title"), table)

@@ -10,15 +10,19 @@ from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.times import parse_utc, utc_day
 from headline_analytics.model import score
 from headline_analytics.operators import predictions as ops
+from headline_analytics.operators.clean import with_title_key
 from headline_analytics.operators.counts import merge_counts, sentiment_counts, sentiment_split
+from headline_analytics.operators.features import terms
 from headline_analytics.operators.snapshots import commit_snapshot, read_snapshot
 from headline_analytics.operators.topk import latest_predictions
-from headline_analytics.plans.common import sentiment_model
+from headline_analytics.plans.common import append_predictions, sentiment_model
+from headline_analytics.plans.retraining import serving_model
 from headline_analytics.plans.sql_fragments import DISTINCT_LOG
 from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
 from headline_analytics.plans.sql_fragments import sentiment as sql_sentiment
 from headline_analytics.plans.sql_fragments import strip as sql_strip
 from headline_analytics.plans.sql_fragments import terms as sql_terms
+from headline_analytics.sources.predictions import PREDICTION_TABLE_SCHEMA
 from headline_analytics.tables import new_run_dir, read_table
 
 
@@ -159,6 +163,53 @@ def outlet_sentiment_trend(spark: SparkSession, folder: str, days: int = 7) -> D
                         (pos / total).alias("share_positive_7d"))
 
 
+def trending_terms(latest: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Per UTC day, the `k` terms whose headlines rose most against the mean of the `days` days before.
+
+    A term counts once per headline. Both windows run over per-day counts: one holds a term's
+    days, the other is cut to `k` rows per day before the shuffle.
+    """
+    rows = latest.where(F.col("ingested_at").isNotNull()).select(utc_day("ingested_at").alias("day"), "title", "sentiment")
+    counts = (terms(rows, "title", "filtered")
+              .select("day", "sentiment", F.explode_outer(F.array_distinct("filtered")).alias("term"))
+              .where(F.col("term").isNotNull())
+              .groupBy("day", "term")
+              .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("sentiment") == "Positive", 1)).alias("n_positive")))
+    before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rise = F.col("n") * days - F.col("n_prior")
+    rising = counts.withColumn("n_prior", F.coalesce(F.sum("n").over(before), F.lit(0))).where(rise > 0)
+    by_rise = Window.partitionBy("day").orderBy(rise.desc(), F.asc("term"))
+    return (rising.withColumn("rank", F.row_number().over(by_rise)).where(F.col("rank") <= k)
+            .select("day", "rank", "term", "n", "n_positive", "n_prior"))
+
+
+def trending_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten headline terms that rose most each day, and how positive their headlines were."""
+    return trending_terms(ops.latest_per_title(_log(spark, folder)))
+
+
+RESCORED_COLUMNS = ["title", "source", "url", "prob", "prediction", "old_prediction", "published_at", "ingested_at"]
+
+
+def rescore_log(spark: SparkSession, log: DataFrame, model, table: str) -> DataFrame:
+    """Score every distinct log row anew and append it to the predictions table `table`.
+
+    The new table has parsed times and two probabilities in every row, whatever was stored;
+    the stored class is kept as `old_prediction`.
+    """
+    rows = (ops.with_parsed_times(ops.distinct_predictions(log)).drop("prob")
+            .withColumnRenamed("prediction", "old_prediction"))
+    append_predictions(with_title_key(score(rows, model, "title")), table, extra=["old_prediction"])
+    return spark.read.schema(f"{PREDICTION_TABLE_SCHEMA}, old_prediction int").parquet(table).select(*RESCORED_COLUMNS)
+
+
+def rescore_prediction_log(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
+    """The whole log scored with the model in service in `registry`; without one, a model is fitted and saved first."""
+    run = new_run_dir(spark, "rescored_log")
+    model = serving_model(spark, registry or f"{run}/models", lambda: sentiment_model(spark, folder))
+    return rescore_log(spark, _log(spark, folder), model, f"{run}/predictions")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 DEDUP_PREDICTION_LOG_SQL = """
@@ -249,3 +300,13 @@ SELECT source, day, n_positive, n_negative, n_positive / (n_positive + n_negativ
        sum(n_positive) OVER w / sum(n_positive + n_negative) OVER w AS share_positive_7d
 FROM d WINDOW w AS (PARTITION BY source ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+
+TRENDING_TERMS_BY_DAY_SQL = f"""
+WITH h AS (SELECT CAST(ingested_at AS DATE) AS day, sentiment, unnest(list_distinct({sql_terms('title')})) AS term
+           FROM ({LATEST_PREDICTION_PER_TITLE_SQL}) WHERE ingested_at IS NOT NULL),
+c AS (SELECT day, term, count(*) AS n, count(*) FILTER (WHERE sentiment = 'Positive') AS n_positive FROM h GROUP BY ALL),
+p AS (SELECT c.*, coalesce((SELECT sum(b.n) FROM c b WHERE b.term = c.term AND b.day BETWEEN c.day - 7 AND c.day - 1), 0)::BIGINT
+             AS n_prior FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * n - n_prior DESC, term) AS rank FROM p WHERE 7 * n > n_prior)
+SELECT day, rank::INT AS rank, term, n, n_positive, n_prior FROM r WHERE rank <= 10
+"""

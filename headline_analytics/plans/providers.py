@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from headline_analytics.functions.times import utc_day
 from headline_analytics.model import score
 from headline_analytics.operators import clean
 from headline_analytics.operators.snapshots import commit_snapshot, read_optional, read_sidecar, read_snapshot
 from headline_analytics.operators.topk import newest_articles as newest
-from headline_analytics.plans.common import articles, sentiment_model
+from headline_analytics.plans.common import articles, score_new_titles, sentiment_model
 from headline_analytics.plans.sql_fragments import articles_cte, first_per_title, strip as sql_strip
 from headline_analytics.sources import providers as prov
-from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS, read_scored_titles
-from headline_analytics.streaming.jobs import INGEST_DAY
+from headline_analytics.sources.predictions import read_scored_titles
 from headline_analytics.tables import new_run_dir, read_table
 
 ARTICLE_OUT = ["response_id", "pos", "title", "description", "source", "url", "published_at"]
@@ -58,7 +56,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, articles_path: s
     parsed = prov.parse_responses(fresh).persist()
     try:
         parsed.where(~F.col("parsed")).select("response_id", "body").write.mode("append").parquet(quarantine_path)
-        prov.normalize_articles(parsed.drop("doc", "parsed")).write.mode("append").parquet(articles_path)
+        prov.parsed_articles(parsed).write.mode("append").parquet(articles_path)
     finally:
         parsed.unpersist()
     return spark.read.parquet(articles_path)
@@ -226,14 +224,8 @@ def backfill_predictions(spark: SparkSession, articles_df: DataFrame, model, pre
     input appends nothing. Times are stored as UTC timestamps and the table is partitioned
     by the UTC day of ingestion. Returns the table.
     """
-    firsts = clean.dedup_titles(articles_df)
-    existing = read_optional(spark, predictions_path)
-    if existing is not None:
-        firsts = firsts.join(existing.select("title_key"), "title_key", "left_anti")
     stamp = clean.utc_literal(at) if at is not None else F.current_timestamp()
-    (score(firsts, model, "title").withColumn("ingested_at", stamp)
-     .select(*PREDICTION_TABLE_COLUMNS).withColumn(INGEST_DAY, utc_day("ingested_at"))
-     .write.mode("append").partitionBy(INGEST_DAY).parquet(predictions_path))
+    score_new_titles(spark, clean.dedup_titles(articles_df).withColumn("ingested_at", stamp), model, predictions_path)
     return read_scored_titles(spark, predictions_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,15 @@ def _known_label(label_col: str):
 
 
 def labelled_corpus(df: DataFrame, text_col: str = "text", label_col: str = "label_str",
-                    id_col: str = "text_id") -> DataFrame:
+                    id_col: str = "text_id", keep: Sequence[str] = ()) -> DataFrame:
     """Usable (text, label) pairs: text not blank and label exactly 'Positive' or 'Negative'.
 
     Case and spaces count, so 'positive' and 'Positive ' are rejected. Repeated texts are
-    all kept, even with opposite labels.
+    all kept, even with opposite labels. The `keep` columns are carried along.
     """
     return (df.where(_usable_text(text_col) & _known_label(label_col))
             .select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"),
-                    F.col(label_col).alias("label_str")))
+                    F.col(label_col).alias("label_str"), *keep))
 
 
 def rejected_corpus_rows(df: DataFrame, text_col: str = "text", label_col: str = "label_str",

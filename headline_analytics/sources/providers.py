@@ -107,10 +107,15 @@ def normalize_articles(responses: DataFrame, size: int = NEWSDATA_PAGE_SIZE, kee
     no rows (see `quarantined_responses`). Columns: response_id, pos, provider, title,
     description, source, url, published_at, fetched_at, then any extra `keep` columns.
     """
+    return parsed_articles(parse_responses(responses), size, keep)
+
+
+def parsed_articles(parsed: DataFrame, size: int = NEWSDATA_PAGE_SIZE, keep: list[str] | None = None) -> DataFrame:
+    """`normalize_articles` of responses that `parse_responses` has already parsed."""
     extra = [c for c in (keep or []) if c not in ("response_id", "provider", "fetched_at")]
     cols = ["response_id", "provider", "fetched_at", *extra]
     items = F.when(mapping_of(F.col("provider")) == F.lit(NEWSDATA), _newsdata_items(size)).otherwise(_newsapi_items())
-    out = _explode_items(parse_responses(responses), items, cols)
+    out = _explode_items(parsed, items, cols)
     return out.select("response_id", "pos", "provider", *ARTICLE_COLUMNS, "fetched_at", *extra)
 
 
