@@ -13,7 +13,7 @@ from typing import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_analytics.functions.times import utc_day
@@ -45,7 +45,9 @@ def serving_model(spark: SparkSession, registry: str, fit: Callable[[], Pipeline
     return model
 
 
-_POSITIVE = (F.col("label_str") == LABELS[1]).cast("int")
+def _positive() -> Column:
+    return (F.col("label_str") == LABELS[1]).cast("int")
+
 
 CANDIDATE_SCHEMA = ("month date, n_train long, n_test long, candidate_auc double, promoted boolean, "
                     "serving_auc double")
@@ -66,8 +68,8 @@ def promote_candidates(spark: SparkSession, labelled: DataFrame, registry: str,
     held_out = F.pmod("text_id", F.lit(folds)) == 0
     test, train = docs.where(held_out).persist(), docs.where(~held_out).persist()
     try:
-        n_test, test_positive = test.agg(F.count(F.lit(1)), F.coalesce(F.sum(_POSITIVE), F.lit(0))).first()
-        months = train.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(_POSITIVE).alias("p")).orderBy("month").collect()
+        n_test, test_positive = test.agg(F.count(F.lit(1)), F.coalesce(F.sum(_positive()), F.lit(0))).first()
+        months = train.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(_positive()).alias("p")).orderBy("month").collect()
         judged = read_snapshot(spark, f"{registry}/candidates")
         rows = [] if judged is None else [tuple(r) for r in judged.orderBy("month").collect()]
         done = {r[0] for r in rows}
@@ -80,7 +82,7 @@ def promote_candidates(spark: SparkSession, labelled: DataFrame, registry: str,
             auc, promoted = None, False
             if _both_labels(n, positive) and _both_labels(n_test, test_positive):
                 model = train_sentiment(train.where(F.col("month") <= F.lit(month)))
-                auc = exact_auc(positive_score(test, model).withColumn("label", _POSITIVE), "prob_positive", "label")
+                auc = exact_auc(positive_score(test, model).withColumn("label", _positive()), "prob_positive", "label")
                 promoted = best is None or auc > best
                 if promoted:
                     put_in_service(spark, registry, model)
@@ -138,7 +140,7 @@ def tune_regularisation(spark: SparkSession, labelled: DataFrame, registry: str,
     docs = with_folds(labelled_corpus(labelled), folds).persist()
     try:
         sizes = {r.fold: (r.n, r.p) for r in
-                 docs.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum(_POSITIVE).alias("p")).collect()}
+                 docs.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum(_positive()).alias("p")).collect()}
         total = [sum(part) for part in zip(*sizes.values())] or [0, 0]
         results = {}
         for fold in range(folds):

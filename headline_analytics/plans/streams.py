@@ -7,6 +7,8 @@ fresh run folder of the shared work folder, and returns the resulting table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_analytics.plans.common import sentiment_model
@@ -42,12 +44,12 @@ def dedup_title_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/titles")
 
 
-def dedup_titles_within_watermark(spark: SparkSession, folder: str, delay: str = "1 day") -> DataFrame:
+def dedup_titles_within_watermark(spark: SparkSession, folder: str, delay: timedelta = timedelta(days=1)) -> DataFrame:
     """Title keys of the topic, repeats within a day of broker time dropped."""
     run = new_run_dir(spark, "dedup_titles_within_watermark")
     run_to_end(jobs.dedup_topic_titles_within(stream_table(spark, folder, "topic_records"),
                                               f"{run}/titles", f"{run}/checkpoint", delay))
-    return spark.read.parquet(f"{run}/titles")
+    return spark.read.parquet(f"{run}/titles").drop("batch_id")
 
 
 def windowed_message_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ stream of message files (`sources.read_message_files`) or a replay of stored rec
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.times import parse_utc, utc_day
+from headline_analytics.operators.snapshots import read_optional
 from headline_analytics.sources.messages import decode_records, rejection_reasons
 from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
 from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import operators as ops
-from headline_analytics.streaming.sinks import append_table, upsert_changelog
+from headline_analytics.streaming.sinks import append_table, upsert_changelog, with_trigger
 
 # Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
 # only the newest partitions (see operators.topk.latest_in_newest_days).
@@ -48,12 +51,22 @@ def dedup_topic_titles(records: DataFrame, table: str, checkpoint: str, trigger:
     return append_table(out, table, checkpoint, trigger)
 
 
-def dedup_topic_titles_within(records: DataFrame, table: str, checkpoint: str, delay: str = "1 day",
+def dedup_topic_titles_within(records: DataFrame, table: str, checkpoint: str, delay: timedelta = timedelta(days=1),
                               trigger: dict | None = None) -> StreamingQuery:
-    """Drop title keys repeated within `delay` of broker time, with bounded state."""
-    out = (ops.dedup_titles_within(decode_records(records), "broker_time", delay)
-           .select("title_key", "partition", "offset", "title", "broker_time"))
-    return append_table(out, table, checkpoint, trigger)
+    """Drop title keys repeated within `delay` of broker time; later repeats pass.
+
+    Each micro-batch writes its rows and the titles it remembers under its batch id, and reads
+    those of the batch before, so a batch repeated after a failure gives the same rows.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = read_optional(batch.sparkSession, f"{table}-seen/batch_id={batch_id - 1}")
+        passed, kept = ops.first_sightings(batch, seen, "broker_time", delay)
+        kept.write.mode("overwrite").parquet(f"{table}-seen/batch_id={batch_id}")
+        passed.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    rows = decode_records(records).select("partition", "offset", "title", "broker_time")
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def message_volume(records: DataFrame, table: str, checkpoint: str, window_seconds: int = 600,

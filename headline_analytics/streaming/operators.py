@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.model import score
@@ -30,14 +33,39 @@ def dedup_titles_forever(stream: DataFrame, title_col: str = "title") -> DataFra
             .drop("_salt").dropDuplicates(["title_key"]))
 
 
-def dedup_titles_within(stream: DataFrame, event_time: str, delay: str, title_col: str = "title") -> DataFrame:
-    """Drop a title key repeated within `delay` of event time; later repeats pass.
+def first_sightings(rows: DataFrame, seen: DataFrame | None, time_col: str,
+                    delay: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Rows whose title was not sighted within `delay` before them, and the sightings to remember.
 
-    State is evicted once the watermark passes a key's event time plus `delay`, so it stays
-    bounded. Rows older than the watermark are dropped.
+    `seen` holds the last sighting of each `title_key` in earlier calls; without an entry there,
+    a row passes, however old it is. Rows are first reduced to the first and last sighting per
+    title and span of `delay`, of which only the first can pass, so a frequent title leaves one
+    row per span. Titles not sighted for twice `delay` are forgotten.
     """
-    return (keyed_titles(stream, title_col).withWatermark(event_time, delay)
-            .dropDuplicatesWithinWatermark(["title_key"]))
+    seconds = int(delay.total_seconds())
+    t = F.unix_micros(time_col)
+    spans = (keyed_titles(rows).withColumn("_span", F.floor(t / (seconds * 1_000_000)))
+             .groupBy("title_key", "_span")
+             .agg(F.min(F.struct(t.alias("first"), F.struct(*rows.columns).alias("row"))).alias("_best"),
+                  F.max(t).alias("last")))
+    if seen is None:
+        spans = spans.withColumn("seen", F.lit(None).cast("long"))
+    else:
+        spans = spans.join(seen.select("title_key", F.col("last").alias("seen")), "title_key", "left")
+
+    def apart(other: Column) -> Column:
+        return F.coalesce(F.abs(F.col("_best.first") - other) > seconds * 1_000_000, F.lit(True))
+
+    before = F.lag("last").over(Window.partitionBy("title_key").orderBy("_span"))
+    passed = (spans.withColumn("_before", before).where(apart(F.col("_before")) & apart(F.col("seen")))
+              .select("title_key", "_best.row.*"))
+    sightings = spans.select("title_key", "last")
+    if seen is not None:
+        sightings = sightings.unionByName(seen.select("title_key", "last"))
+    newest = sightings.agg(F.max("last").alias("newest"))
+    kept = (sightings.groupBy("title_key").agg(F.max("last").alias("last"))
+            .join(F.broadcast(newest), F.col("last") >= F.col("newest") - 2 * seconds * 1_000_000, "left_semi"))
+    return passed, kept
 
 
 def dedup_records(records: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def test_within_watermark_drops_near_repeats_and_passes_late_ones(spark, scratch
 
     def run_once():
         src = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
-        run_to_end(jobs.dedup_topic_titles_within(src, f"{run}/out", f"{run}/ck", "1 day"))
+        run_to_end(jobs.dedup_topic_titles_within(src, f"{run}/out", f"{run}/ck", dt.timedelta(days=1)))
 
     land("b0", [("Mill closes", 0, 0), (" Mill closes", 1, 1)])
     run_once()
@@ -183,6 +183,23 @@ def test_within_watermark_drops_near_repeats_and_passes_late_ones(spark, scratch
     assert ("Mill closes", 3) in got and ("Rain ends", 2) in got
 
 
+def test_repeats_are_judged_alike_in_one_and_in_several_batches(spark, scratch):
+    # made-up sightings: (title, hours after the start, whether it passes); the last one arrives very late
+    sightings = [("Mill closes", 200, True), ("Mill closes", 220, False), ("Mill closes", 243, False),
+                 ("Mill closes", 291, True), ("Rain ends", 230, True), ("Mill closes", 1, True)]
+    for size in (len(sightings), 2, 1):
+        run = os.path.join(scratch, f"apart-{uuid.uuid4().hex[:8]}")
+        for start in range(0, len(sightings), size):
+            data = [(b"Outlet", json.dumps({"title": t}).encode(), "news-headlines", 0, start + i,
+                     dt.datetime(2025, 1, 6) + dt.timedelta(hours=h), 0)
+                    for i, (t, h, _) in enumerate(sightings[start:start + size])]
+            spark.createDataFrame(data, KAFKA_SCHEMA).coalesce(1).write.parquet(f"{run}/src/b{start}")
+            stream = spark.readStream.schema(KAFKA_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{run}/src")
+            run_to_end(jobs.dedup_topic_titles_within(stream, f"{run}/out", f"{run}/ck"))
+        passed = sorted(r.offset for r in spark.read.parquet(f"{run}/out").collect())
+        assert passed == [i for i, (_, _, passes) in enumerate(sightings) if passes]
+
+
 def test_stream_table_reads_file_or_folder_tables(spark, scratch):
     from headline_analytics.tables import stream_table
 
