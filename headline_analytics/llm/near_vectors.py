@@ -1,9 +1,10 @@
 """Near-duplicate vectors by links in a neighbour graph.
 
-The graph is refined round by round until an audit against brute force on a sample finds the
-target share of the links. Lists full of links are saturated: they may miss some. So links are
-followed to groups, the list of every grouped vector is enlarged to its whole group, and the
-similarities are computed in double precision, block by block.
+Links are followed to families, and inside a family all similarities are computed in double
+precision, block by block. Lists full of links are saturated: they may miss some, and with them
+links between families. So saturated vectors are searched again for neighbours outside their
+family, and families are joined until no such link is left. The graph is refined round by round
+until, on a sample compared by brute force, families hold the target share of all links.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from headline_analytics.llm.vectors import packed_vectors
 
 NEIGHBOURS = 16
 LEAST_ROUNDS, MOST_ROUNDS = 2, 8
+OUTSIDE_ROUNDS = 3
 BLOCK = 512
 AUDITED = 512
 SLACK = 1e-4  # of 32-bit similarities
@@ -38,35 +40,59 @@ def _links(graph: DataFrame, threshold: float) -> DataFrame:
     return graph.select("id", "near", "nearness").mapInArrow(links, "a long, b long")
 
 
-def audited_recall(vectors: DataFrame, graph: DataFrame, threshold: float, sample: int = AUDITED) -> float:
-    """The share of the links due in the lists of up to `sample` vectors that the graph has.
-
-    The sample is compared with all vectors; a list is due as many links as it has room for.
+def _families(vectors: DataFrame, graph: DataFrame, threshold: float, work: str) -> DataFrame:
+    """id and component of all linked vectors, so that links lead to members of the same component."""
+    links = _links(graph, threshold)
+    families = connected_components(links, f"{work}/families-0")
+    saturated = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= NEIGHBOURS).select(F.col("a").alias("id"))
+    saturated = stored(saturated.join(vectors.select("id", "part", "unit"), "id"), f"{work}/saturated")
+    step = 0
+    while True:
+        step += 1
+        at = f"{work}/outside-{step}"
+        dense = saturated.join(families.withColumnRenamed("component", "family"), "id")
+        several = dense.groupBy("part").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+        dense = stored(dense.join(several.select("part"), "part", "left_semi"), f"{at}/vectors")
+        if dense.isEmpty():
+            return families
+        outside = first_graph(dense, NEIGHBOURS, at)
+        for i in range(1, OUTSIDE_ROUNDS + 1):
+            outside = refine_graph(dense, outside, NEIGHBOURS, f"{at}/round-{i}", paths=graph)
+        found = _links(outside, threshold)
+        if found.isEmpty():
+            return families
+        families = connected_components(found.union(families), f"{work}/families-{step}")
+
+
+def audited_recall(vectors: DataFrame, families: DataFrame, threshold: float, sample: int = AUDITED) -> float:
+    """The share of all links of up to `sample` vectors that lie inside a family.
+
+    The sample is compared with all vectors.
     """
-    picked = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("id", "part", "unit").collect()
+    placed = (vectors.select("id", "part", "unit").join(families, "id", "left")
+              .select("id", "part", "unit", F.coalesce("component", "id").alias("family")))
+    picked = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    picked = placed.join(F.broadcast(picked), "id").collect()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_part: dict[str, list] = {}
         for row in picked:
             by_part.setdefault(row.part, []).append(row)
-        total: dict[int, int] = {row.id: 0 for row in picked}
+        due = have = 0
         for batch in batches:
-            parts = np.array(batch["part"].to_pylist(), object)
+            parts, families = np.array(batch["part"].to_pylist(), object), batch["family"].to_numpy()
             for part, rows in by_part.items():
                 at = np.flatnonzero(parts == part)
                 if len(at):
                     x = np.stack([np.frombuffer(batch["unit"][int(i)].as_py(), np.float32) for i in at])
                     near = np.stack([np.frombuffer(r.unit, np.float32) for r in rows]) @ x.T >= threshold
-                    same = np.array([r.id for r in rows])[:, None] == batch["id"].to_numpy()[at]
-                    for row, n in zip(rows, (near & ~same).sum(axis=1)):
-                        total[row.id] += int(n)
-        yield pa.RecordBatch.from_pydict({"a": pa.array(total.keys(), pa.int64()), "due": pa.array(total.values(), pa.int64())})
+                    near &= np.array([r.id for r in rows])[:, None] != batch["id"].to_numpy()[at]
+                    due += int(near.sum())
+                    have += int((near & (np.array([r.family for r in rows])[:, None] == families[at])).sum())
+        yield pa.RecordBatch.from_pydict({"due": pa.array([due], pa.int64()), "have": pa.array([have], pa.int64())})
 
-    due = (vectors.select("id", "part", "unit").mapInArrow(counted, "a long, due long").groupBy("a")
-           .agg(F.least(F.sum("due"), F.lit(NEIGHBOURS)).alias("due")))
-    have = _links(graph, threshold).groupBy("a").agg(F.count(F.lit(1)).alias("have"))
-    sums = due.join(have, "a", "left").agg(F.sum("due").alias("due"), F.sum(F.least("due", "have")).alias("have")).first()
-    return (sums.have or 0) / sums.due if sums.due else 1.0
+    sums = placed.mapInArrow(counted, "due long, have long").agg(F.sum("due").alias("due"), F.sum("have").alias("have")).first()
+    return sums.have / sums.due if sums.due else 1.0
 
 
 def _counted_links(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -114,10 +140,11 @@ def near_vectors(vectors: DataFrame, work: str, threshold: float = 0.93, recall:
     graph = first_graph(packed, NEIGHBOURS, work)
     for i in range(1, MOST_ROUNDS + 1):
         graph = refine_graph(packed, graph, NEIGHBOURS, f"{work}/round-{i}")
-        if i >= LEAST_ROUNDS and audited_recall(packed, graph, threshold) >= recall:
-            break
+        if i >= LEAST_ROUNDS:
+            families = _families(packed, graph, threshold - SLACK, f"{work}/round-{i}-links")
+            if audited_recall(packed, families, threshold) >= recall:
+                break
 
-    families = connected_components(_links(graph, threshold - SLACK), f"{work}/families")
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     grouped = (families.join(sizes, "component").join(packed.select("id", "exact"), "id")
                .select("id", F.col("component").alias("family"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "blocks", "exact"))

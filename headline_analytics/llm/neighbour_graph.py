@@ -4,6 +4,9 @@ Neighbours of neighbours are likely neighbours. Each round joins the two-way nei
 with the vectors, compares the members of each list with each other, and keeps for every
 vector the nearest found so far. Lists start from brute force inside small blocks of vectors
 that lie on the same sides of random planes.
+
+Vectors may belong to families. Members of a family are then no neighbours of each other, so
+that lists lead out of it however many members are near.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headline_analytics.llm.stages import stored
@@ -63,6 +66,10 @@ def _as_lists(ids: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
                   np.split(nearness, starts[1:]) if len(own) else [])
 
 
+def _family(vectors: DataFrame) -> Column:
+    return F.col("family" if "family" in vectors.columns else "id").alias("family")
+
+
 def _first_lists(vectors: DataFrame, k: int) -> DataFrame:
     """Neighbours by brute force inside small blocks, twice with different planes."""
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,15 +92,17 @@ def _first_lists(vectors: DataFrame, k: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped_rows(batches, 4):
-            ids = np.array([g[4] for g in group])
+            ids, family = np.array([g[4] for g in group]), np.array([g[6] for g in group])
             x = np.stack([np.frombuffer(g[5], np.float32) for g in group])
             near = x @ x.T
-            np.fill_diagonal(near, -np.inf)
-            best = np.argsort(-near, axis=1, kind="stable")[:, :min(k, len(ids) - 1)]
-            yield _lists(ids, list(ids[best]), list(np.take_along_axis(near, best, axis=1)))
+            near[family[:, None] == family] = -np.inf
+            best = np.argsort(-near, axis=1, kind="stable")[:, :k]
+            near = np.take_along_axis(near, best, axis=1)
+            others = np.isfinite(near).sum(axis=1)
+            yield _lists(ids, [ids[b[:n]] for b, n in zip(best, others)], [s[:n] for s, n in zip(near, others)])
 
     key = [*cell, "piece"]
-    return (placed.join(vectors.select("id", "unit"), "id").select(*key, "id", "unit")
+    return (placed.join(vectors.select("id", "unit", _family(vectors)), "id").select(*key, "id", "unit", "family")
             .repartition(*key).sortWithinPartitions(*key).mapInArrow(compared, LIST_SCHEMA))
 
 
@@ -116,7 +125,7 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return lists.repartition("id").sortWithinPartitions("id").mapInArrow(merged, LIST_SCHEMA)
 
 
-def _refined(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
+def _refined(vectors: DataFrame, graph: DataFrame, k: int, paths: DataFrame | None) -> DataFrame:
     """One round: nearer neighbours found among the neighbours of each vector, both ways."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +136,9 @@ def _refined(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
     # Centres are handled in blocks, so that a vector is sent once to a block, not once to a list.
     parts = vectors.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / CENTRE_BLOCK).alias("blocks"))
     furthest = graph.select("id", F.substring("nearness", -4, 4).alias("bar"), (F.length("nearness") / 4).cast("int").alias("have"))
-    members = vectors.select("id", "part", "unit").join(furthest, "id").join(parts, "part")
-    both = graph.select("id", "near").mapInArrow(links, "centre long, id long").distinct()
+    members = vectors.select("id", "part", "unit", _family(vectors)).join(furthest, "id").join(parts, "part")
+    followed = graph if paths is None else graph.unionByName(paths)
+    both = followed.select("id", "near").mapInArrow(links, "centre long, id long").distinct()
     sent = (both.join(members.select("id", "blocks"), "id").withColumn("block", F.pmod(F.xxhash64("centre"), "blocks"))
             .groupBy("id", "block").agg(F.collect_list("centre").alias("centres")))
 
@@ -137,8 +147,9 @@ def _refined(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
             ids = np.array([g[2] for g in group])
             x = np.stack([np.frombuffer(g[3], np.float32) for g in group])
             bar = np.array([np.frombuffer(g[4], np.float32)[0] if g[5] >= k else -np.inf for g in group])
-            member = np.repeat(np.arange(len(group)), [len(g[6]) for g in group])
-            centre = np.concatenate([np.asarray(g[6]) for g in group])
+            family = np.array([g[6] for g in group])
+            member = np.repeat(np.arange(len(group)), [len(g[7]) for g in group])
+            centre = np.concatenate([np.asarray(g[7]) for g in group])
             order = np.argsort(centre, kind="stable")
             member, centre = member[order], centre[order]
             found, size = [], 0
@@ -146,7 +157,7 @@ def _refined(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
                 for start in range(0, len(at), MEMBERS_AT_ONCE):  # a hub's list is compared piece by piece
                     m = at[start:start + MEMBERS_AT_ONCE]
                     near = x[m] @ x[m].T
-                    np.fill_diagonal(near, -np.inf)
+                    near[family[m][:, None] == family[m]] = -np.inf
                     a, b = np.nonzero(near > bar[m][:, None])
                     found.append((m[a], m[b], near[a, b]))
                     size += len(a)
@@ -157,16 +168,19 @@ def _refined(vectors: DataFrame, graph: DataFrame, k: int) -> DataFrame:
                 yield _as_lists(ids, _nearest(*map(np.concatenate, zip(*found)), k))
 
     key = ["part", "block"]
-    better = (sent.join(members.drop("blocks"), "id").select(*key, "id", "unit", "bar", "have", "centres")
+    better = (sent.join(members.drop("blocks"), "id").select(*key, "id", "unit", "bar", "have", "family", "centres")
               .repartition(*key).sortWithinPartitions(*key).mapInArrow(compared, LIST_SCHEMA))
     return _merged(graph.unionByName(better), k)
 
 
 def first_graph(vectors: DataFrame, k: int, work: str) -> DataFrame:
-    """Start lists for `vectors` (id, part, unit); only vectors of one part are ever compared."""
+    """Start lists for `vectors` (id, part, unit); only vectors of one part are ever compared.
+
+    With a column `family`, only vectors of different families are neighbours.
+    """
     return stored(_merged(_first_lists(vectors, k), k), f"{work}/round-0")
 
 
-def refine_graph(vectors: DataFrame, graph: DataFrame, k: int, path: str) -> DataFrame:
-    """The graph after one more round, written to `path`."""
-    return stored(_refined(vectors, graph, k), path)
+def refine_graph(vectors: DataFrame, graph: DataFrame, k: int, path: str, paths: DataFrame | None = None) -> DataFrame:
+    """The graph after one more round, written to `path`; `paths` are further lists to follow."""
+    return stored(_refined(vectors, graph, k, paths), path)

@@ -217,6 +217,18 @@ def test_near_vectors_equal_all_pairs(vectors, work):
         assert r.n_links == len(near) and r.component_id == min([r.id, *near])
 
 
+def test_near_vectors_link_tight_groups_with_each_other(spark, work):
+    """Each made-up group alone fills the neighbour lists of its members."""
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((600, 16))
+    first, other = np.eye(16)[:2]
+    x[:40] = first + rng.standard_normal((40, 16)) * 0.002
+    x[40:80] = 0.95 * first + np.sqrt(1 - 0.95 ** 2) * other + rng.standard_normal((40, 16)) * 0.002
+    frame = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "id long, label int, vector array<double>")
+    found = {r.id: (r.n_links, r.component_id) for r in near_vectors(frame, work).collect()}
+    assert all(found[i] == (79, 0) for i in range(80))
+
+
 def test_vector_search_finds_nine_in_ten(vectors, work):
     frame, rows = vectors
     x = {i: np.array(v) for i, _, v in rows if i < 700 or i == 703}
