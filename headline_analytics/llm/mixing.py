@@ -2,52 +2,63 @@
 
 Each source is cut into blocks of equal length. A fair schedule gives block i of a source with
 share w the release time floor((i - 1) / w) and the deadline ceil(i / w), and always runs the
-released block with the earliest deadline. With shares of whole slots in a cycle the schedule
-repeats, so one cycle of bounded length places every block of a collection of any size.
+released block with the earliest deadline. Times are whole-number arithmetic on the exact
+weights, so nothing adds up however many blocks there are. The schedule is one sequence and is
+made on the driver: a few numbers for each block, never its documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heappop, heappush
 
-CYCLE_SLOTS = 1000
-BUCKETS = 4096
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def fair_cycle(weights: DataFrame, cycle_slots: int = CYCLE_SLOTS) -> DataFrame:
-    """One cycle of the schedule: source, the length of the cycle and the slots of the source in it.
+def fair_order(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """The order in which all blocks run: the index of a source and the number of its block, from 0.
 
-    `weights` holds source and weight (above zero), one row per source of a mix. Weights are
-    rounded to whole slots of about `cycle_slots`, at least one each.
+    Up to any place each source is less than one block off its share, until a source has run all
+    its `blocks`; the others then go on in proportion to each other. Weights are above zero.
     """
-    total = weights.agg(F.sum("weight").alias("total"))
-    share = F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * cycle_slots)).cast("int")
-    shares = (weights.join(F.broadcast(total)).select("source", share.alias("share"))
-              .agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("mix"), F.sum("share").alias("length")))
-    # State: how many blocks of each source have run, and the source run in each slot.
-    runs = F.transform("mix", lambda s: F.lit(0))
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    shares = [int(w * scale) for w in exact]
+    total = sum(shares)
+    runs = [0] * len(shares)
+    coming = [(0, i) for i, n in enumerate(blocks) if n]  # release times
+    waiting: list[tuple[int, int]] = []  # deadlines of released blocks
+    slot = 0
+    while coming or waiting:
+        if not waiting:
+            slot = max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            i = heappop(coming)[1]
+            heappush(waiting, (-(-(runs[i] + 1) * total // shares[i]), i))
+        i = heappop(waiting)[1]
+        yield i, runs[i]
+        runs[i] += 1
+        slot += 1
+        if runs[i] < blocks[i]:
+            heappush(coming, (runs[i] * total // shares[i], i))
 
-    def next_slot(state: Column, slot: Column) -> Column:
-        waiting = F.zip_with("mix", state["runs"], lambda s, run: F.struct(
-            F.ceil((run + 1) * F.col("length") / s["share"]).alias("deadline"),
-            (F.floor(run * F.col("length") / s["share"]) <= slot).alias("released")))
-        placed = F.transform(waiting, lambda w, i: F.struct(w["deadline"], i.alias("i"), w["released"].alias("released")))
-        chosen = F.array_min(F.filter(placed, lambda w: w["released"]))["i"]
-        return F.struct(F.transform(state["runs"], lambda run, i: run + (i == chosen).cast("int")).alias("runs"),
-                        F.concat(state["order"], F.array(chosen)).alias("order"))
 
-    order = F.aggregate(F.sequence(F.lit(0), F.col("length").cast("int") - 1),
-                        F.struct(runs.alias("runs"), F.array().cast("array<int>").alias("order")),
-                        next_slot, lambda state: state["order"])
-    return (shares.select("mix", "length", order.alias("order"))
-            .select("length", "order", F.posexplode("mix").alias("i", "s"))
-            .select(F.col("s.source").alias("source"), F.col("length").alias("cycle"),
-                    F.expr("filter(transform(order, (o, at) -> if(o = i, at, null)), at -> at is not null)").alias("slots")))
+def scheduled_blocks(sources: DataFrame) -> DataFrame:
+    """name, number and slot of every block, from name, weight and blocks (their count) of each source."""
+    rows = sources.select("name", F.col("weight").cast("double"), F.col("blocks").cast("long")).orderBy("name").collect()
+    blocks = [r.blocks for r in rows]
+    order = np.fromiter(fair_order([r.weight for r in rows], blocks), [("source", np.int32), ("number", np.int64)], sum(blocks))
+    names = pa.array([r.name for r in rows], pa.string())
+    return sources.sparkSession.createDataFrame(pa.table({
+        "name": names.take(pa.array(order["source"])), "number": pa.array(order["number"]), "slot": pa.array(np.arange(len(order)))}))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65_536,
-                cycle_slots: int = CYCLE_SLOTS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65_536) -> DataFrame:
     """Add `mix_block` (the block of its source a document starts in) and `mix_slot` (its place in the mix).
 
     Reading documents by `mix_slot` meets every source at its target weight, counted in
@@ -55,8 +66,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     runs out; the others then go on in proportion to each other. No document is dropped or
     repeated. A document longer than a block takes up the slots it covers.
 
-    `weights` (source, weight) names the targets; sources it leaves out get no weight and
-    NULL slots. By default the weight of a source is the square root of its characters, which
+    `weights` (source, weight above zero) names the targets; sources it leaves out get no weight
+    and NULL slots. By default the weight of a source is the square root of its characters, which
     lifts small sources. NULL is a source like any other; within a source the order is a hash
     of doc_id, so that any prefix is an even sample. Earlier columns of these names are replaced.
     """
@@ -71,15 +82,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = sizes.select(F.col("source").alias("of"), F.col("bucket").alias("b"),
                            F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
+    sources = sizes.groupBy(F.col("source").alias("name")).agg(F.sum("chars").alias("chars"))
     if weights is None:
-        weights = sizes.groupBy("source").agg(F.sqrt(F.sum("chars")).alias("weight"))
-    cycle = fair_cycle(weights, cycle_slots).withColumnRenamed("source", "name")
+        sources = sources.withColumn("weight", F.sqrt("chars"))
+    else:
+        sources = sources.join(weights.select("source", "weight"), F.col("name").eqNullSafe(F.col("source")))
+    slots = scheduled_blocks(sources.withColumn("blocks", F.ceil(F.col("chars") / block_chars)))
     within = Window.partitionBy("source", "bucket").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("inside", F.coalesce(F.sum("chars").over(within), F.lit(0)))
               .join(buckets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("b")))
               .withColumn("block", F.floor((F.col("before") + F.col("inside")) / block_chars)))
-    share = F.size("slots")
-    slot = F.floor(F.col("block") / share) * F.col("cycle") + F.get("slots", (F.col("block") % share).cast("int"))
-    # One row per source, cycle_slots numbers in all (or one per source): a bounded table.
-    return (placed.join(F.broadcast(cycle), F.col("source").eqNullSafe(F.col("name")), "left")
-            .select("row.*", F.col("block").alias("mix_block"), slot.cast("long").alias("mix_slot")))
+    return (placed.join(slots, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number")), "left")
+            .select("row.*", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")))

@@ -1,5 +1,6 @@
 """Each operator against a plain version of itself, on small rows with odd ones among them."""
 
+import itertools
 import random
 import re
 import uuid
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from headline_analytics.llm.components import connected_components
 from headline_analytics.llm.dialogues import rotate_perspectives
-from headline_analytics.llm.mixing import fair_cycle, mix_sources
+from headline_analytics.llm.mixing import fair_order, mix_sources
 from headline_analytics.llm.near_duplicates import near_duplicates
 from headline_analytics.llm.near_vectors import near_vectors
 from headline_analytics.llm.packing import best_cuts, pack_documents
@@ -123,13 +124,31 @@ def test_masking_replaces_spans_only(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["é [EMAIL], [IP]!", None, "x"]
 
 
-def test_fair_cycle_stays_within_a_block(spark):
-    weights = spark.createDataFrame([("a", 50.0), ("b", 30.0), (None, 17.0), ("d", 2.0), ("e", 1.0)], "source string, weight double")
-    cycle = fair_cycle(weights, 100).collect()
-    assert sorted(s for c in cycle for s in c.slots) == list(range(cycle[0].cycle))
-    for c in cycle:
-        share = len(c.slots) / c.cycle
-        assert all(abs(sum(s < n for s in c.slots) - share * n) < 1 for n in range(c.cycle + 1))
+@pytest.mark.parametrize("weights", [[50.0, 30.0, 17.0, 2.0, 1.0], [0.61803, 0.31415, 0.0673, 0.00041, 0.00011], [1 / 3, 1e-4, 0.7, 0.7]])
+def test_fair_order_stays_within_a_block_of_the_exact_share(weights):
+    places = 60_000
+    shares = np.array(weights) / sum(weights)
+    order = np.array([i for i, _ in itertools.islice(fair_order(weights, [places] * len(weights)), places)])
+    for i, share in enumerate(shares):
+        assert np.abs(np.cumsum(order == i) - share * np.arange(1, places + 1)).max() < 1
+
+
+def test_fair_order_runs_every_block_once():
+    blocks = [5, 0, 300, 1]
+    order = list(fair_order([1.0, 2.0, 1e-9, 3.0], blocks))
+    assert sorted(order) == [(i, k) for i, n in enumerate(blocks) for k in range(n)]
+
+
+def test_mixing_meets_weights_that_are_no_round_share(spark):
+    weights = {"a": 0.7003, "b": 0.2993, None: 0.0004}
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "CASE WHEN id % 40 = 0 THEN NULL WHEN id % 3 = 0 THEN 'b' ELSE 'a' END AS source",
+                                          "repeat('x', 9) AS text")
+    targets = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    mixed = sorted((r.mix_slot, r.source) for r in mix_sources(docs, targets, block_chars=10).select("mix_slot", "source").collect())
+    assert [slot for slot, _ in mixed] == list(range(12_000))
+    for source, weight in weights.items():
+        met = np.cumsum([s == source for _, s in mixed[:10_000]])
+        assert np.abs(met - weight * np.arange(1, 10_001)).max() < 1
 
 
 def test_mixing_keeps_every_row(docs):
