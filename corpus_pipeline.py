@@ -41,22 +41,25 @@ def mask_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return mask_personal_data(docs).select(*docs.columns)
 
 
-def order_by_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents in the order of the mix: sorted inside and across the files written."""
-    mixed = mix_sources(docs).repartitionByRange("mix_slot").sortWithinPartitions("mix_slot")
-    return mixed.select(*docs.columns)
+def place_in_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents with `mix_slot`, their place in the mix."""
+    return mix_sources(docs).select(*[c for c in docs.columns if c != "mix_slot"], "mix_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents with their token ids, laid out in sequences in the order of the files."""
-    return pack_documents(docs, tokenizer_file(), end_id=1)
+    """Pieces of documents with their token ids; sequences follow `mix_slot` by their sequence_id.
+
+    Files are not read in the order in which they were written, so the documents are sorted here.
+    """
+    ordered = docs.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", F.xxhash64("doc_id"))
+    return pack_documents(ordered, tokenizer_file(), end_id=1)
 
 
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("personal_data", mask_documents),
-    ("mixing", order_by_mix),
+    ("mixing", place_in_mix),
     ("packing", pack_sequences),
 ]
 
