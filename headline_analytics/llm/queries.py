@@ -14,6 +14,7 @@ from headline_analytics.llm.near_vectors import near_vectors
 from headline_analytics.llm.packing import pack_documents
 from headline_analytics.llm.personal_data import find_personal_data
 from headline_analytics.llm.repeated_passages import remove_repeated_passages
+from headline_analytics.llm.sharding import read_shards, shard_of, write_shards
 from headline_analytics.llm.token_planes import read_token_planes, write_token_planes
 from headline_analytics.llm.toxicity import learn_model, score_toxicity, training_sample
 from headline_analytics.llm.vector_search import nearest_by_product
@@ -99,3 +100,13 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     found = near_vectors(rows, new_run_dir(spark, "near-vectors"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def sharded_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Write all documents into shards by their id; where each would go if there were one more shard."""
+    path = new_run_dir(spark, "shards")
+    write_shards(read_table(spark, folder, "documents"), "doc_id", [1.0] * shards, path)
+    doc_id, text = F.col("record.doc_id"), F.coalesce("record.text", F.lit(""))
+    return read_shards(spark, path).select(
+        doc_id.alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of(doc_id, [1.0] * (shards + 1)).alias("grown_shard"))
