@@ -25,12 +25,13 @@ PARTS = 6
 def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
     """`word` and `n` of the letter runs of all texts, with only A to Z in lower case.
 
-    Shorter and rarer words are left out; NULL texts have none. Counts are added up in the tasks
-    that read the texts, so a frequent word costs no more than a rare one.
+    Shorter and rarer words are left out; NULL texts have none. Runs are counted as they stand in
+    the tasks that read the texts, and only then put in lower case, so a frequent word costs no
+    more than a rare one.
     """
-    word = F.explode(F.regexp_extract_all("text", F.lit(RUN), F.lit(0)))
-    return (docs.select(word.alias("run")).where(F.length("run") >= least_length)
-            .groupBy(F.translate("run", CAPITALS, CAPITALS.lower()).alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    run = F.explode(F.regexp_extract_all("text", F.lit(RUN), F.lit(0)))
+    runs = docs.select(run.alias("run")).where(F.length("run") >= least_length).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    return (runs.groupBy(F.translate("run", CAPITALS, CAPITALS.lower()).alias("word")).agg(F.sum("n").alias("n"))
             .where(F.col("n") >= least_count))
 
 
