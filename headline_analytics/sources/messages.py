@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headline_analytics.functions.messages import decode_utf8, parse_message, with_message_fields
+from headline_analytics.functions.messages import decode_utf8, with_message_fields
 from headline_analytics.functions.text import has_key
 from headline_analytics.functions.times import parse_utc
 
@@ -82,10 +82,8 @@ def rejection_reasons(records: DataFrame) -> DataFrame:
 
     Works on batches and streams alike; de-duplicate the records first.
     """
-    text = decode_utf8("value")
-    m = parse_message(text)
+    m = with_message_fields(records, decode_utf8("value"), ["partition", "offset", "value"])
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
-              .when(m.getField("corrupt"), F.lit("malformed"))
-              .when(~has_key(m.getField("title")), F.lit("blank_title")))
-    return (records.select("partition", "offset", reason.alias("reason"), text.alias("raw"))
-            .where(F.col("reason").isNotNull()))
+              .when(F.col("corrupt"), F.lit("malformed"))
+              .when(~has_key("title"), F.lit("blank_title")))
+    return m.select("partition", "offset", reason.alias("reason"), decode_utf8("value").alias("raw")).where(F.col("reason").isNotNull())

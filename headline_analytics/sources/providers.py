@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headline_analytics.functions.messages import is_json_object
+from headline_analytics.functions.messages import with_json_object
 from headline_analytics.functions.text import has_key, or_empty
 from headline_analytics.functions.times import published_or
 
@@ -43,8 +43,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A field of another type than declared is NULL on its own; all others keep their values.
     """
-    return (responses.withColumn("parsed", is_json_object(F.col("body")))
-            .withColumn("doc", F.when(F.col("parsed"), F.from_json("body", RESPONSE_SCHEMA))))
+    body = with_json_object(F.col("body"), RESPONSE_SCHEMA, lambda doc: F.struct(doc.alias("doc"), doc.isNotNull().alias("parsed")))
+    return responses.select("*", F.inline(body))
 
 
 def mapping_of(provider: Column) -> Column:

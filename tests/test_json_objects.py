@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from headline_analytics.functions.messages import is_json_object
 from headline_analytics.plans import topic
-from headline_analytics.sources.providers import parse_responses
+from headline_analytics.sources.providers import normalize_articles, parse_responses
 from headline_analytics.streaming import jobs
 from headline_analytics.streaming.sinks import read_changelog, run_to_end
 from tests.support import table_dir
 
 # Texts made up for the test.
-OBJECTS = ['{"title": "x"}', ' {"a": [1, {"b": null}]}\n', "{}"]
+OBJECTS = ['{"title": "x"}', ' {"a": [1, {"b": null}]}\n', "{}", '{"title": "x", "title": "y"}']
 OTHERS = ["{'title': 'x'}", '{"title": "x"} trailing', '{"title":"A"}{"title":"B"}', '{"a":1},{"b":2}',
-          '{"title": NaN}', '{"a":', "[]", "[{}]", "null", "1", "", None]
+          '{"a":1}]', '{"a":1}],[{"b":1}', '{"title": NaN}', '{"a":', "[]", "[{}]", "null", "1", "", None]
 
 
 def test_only_one_strict_object_counts(spark):
@@ -28,6 +28,12 @@ def test_a_mistyped_field_leaves_its_neighbours(spark):
     assert row.doc.articles[0].source is None and row.doc.articles[1].source.name == "n"
 
 
+def test_a_repeated_key_keeps_the_response(spark):
+    body = '{"status": "ok", "status": "ok", "articles": [{"title": "a", "title": "b"}, {"title": "c"}]}'
+    responses = spark.createDataFrame([(1, "newsapi", None, body)], "response_id long, provider string, fetched_at timestamp, body string")
+    assert [r.title for r in normalize_articles(responses).orderBy("pos").collect()] == ["b", "c"]
+
+
 @pytest.fixture(scope="module")
 def topic_in_four_files(spark, scratch):
     path = f"{scratch}/topic-in-four"
