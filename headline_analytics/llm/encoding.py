@@ -32,7 +32,8 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._word_ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self._word_ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._marks = {m: self._whole(m) for m in ",." if self._whole("ab" + m) == self._whole("ab") + self._whole(m)}
+        self._marks = {m: self._whole(m) for m in ",."}
+        self._apart: dict[str, bool] = {}
 
     def _whole(self, text: str) -> bytes:
         coded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -56,8 +57,8 @@ class TextEncoder:
         if len(known) > self._max_words:
             known.clear()
         new = set(filterfalse(known.__contains__, words))
-        # A word of letters before a comma or full stop has the ids of both in a row.
-        stems = {w: w[:-1] for w in new if w[-1] in self._marks and w[:-1].isalpha()}
+        # A word of letters before a comma or full stop mostly has the ids of both in a row.
+        stems = {w: w[:-1] for w in new if w[-1] in self._marks and w[:-1].isalpha() and self._stands_apart(w[-2:])}
         plain = list(filterfalse(known.__contains__, {stems.get(w, w) for w in new}))
         letters = [w for w in plain if w.isalpha()]
         if not self._learn_together(letters):
@@ -67,6 +68,16 @@ class TextEncoder:
         for word, stem in stems.items():
             known[word] = known[stem] + self._marks[word[-1]]
 
+    def _stands_apart(self, end: str) -> bool:
+        """Whether the mark after this letter has ids of its own.
+
+        It has none of its own after letters that the tokenizer turns into several characters,
+        such as the Turkish dotted capital I.
+        """
+        if end not in self._apart:
+            self._apart[end] = all(self._whole(w + end) == self._whole(w + end[0]) + self._marks[end[1]] for w in ("", "ab"))
+        return self._apart[end]
+
     def _learn_together(self, words: list[str]) -> bool:
         """Encode words of letters in one go, if the ids show where each word ends."""
         ids = np.frombuffer(self._whole(" ".join(words)), np.uint32)

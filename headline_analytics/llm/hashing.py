@@ -7,7 +7,7 @@ import xxhash
 
 # Odd multipliers modulo 2^64, so that each has an inverse.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-MAX_WORDS = 500_000
+MAX_WORDS = 100_000
 
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 

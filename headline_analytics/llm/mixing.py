@@ -58,7 +58,8 @@ def scheduled_blocks(sources: DataFrame) -> DataFrame:
         "name": names.take(pa.array(order["source"])), "number": pa.array(order["number"]), "slot": pa.array(np.arange(len(order)))}))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65_536) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65_536,
+                names: tuple[str, str] = ("mix_block", "mix_slot")) -> DataFrame:
     """Add `mix_block` (the block of its source a document starts in) and `mix_slot` (its place in the mix).
 
     Reading documents by `mix_slot` meets every source at its target weight, counted in
@@ -69,28 +70,31 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars:
     `weights` (source, weight above zero) names the targets; sources it leaves out get no weight
     and NULL slots. By default the weight of a source is the square root of its characters, which
     lifts small sources. NULL is a source like any other; within a source the order is a hash
-    of doc_id, so that any prefix is an even sample. Earlier columns of these names are replaced.
+    of doc_id, so that any prefix is an even sample; rows that share source and doc_id count as
+    one document. A NULL or empty text counts as one character. `names` gives the new
+    columns other names; earlier columns of these names are replaced. Places are worked out from
+    lengths alone, and the texts are shuffled once.
     """
-    rows = docs.drop("mix_block", "mix_slot").select(
-        F.struct("*").alias("row"), "source", F.xxhash64("doc_id").alias("h"),
-        (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("chars"))
+    rows = docs.drop(*names).select(F.struct("*").alias("row"), F.col("source").alias("of"), F.col("doc_id").alias("id"))
     # Places within a source add up in two steps, so that no task sees a whole source.
-    rows = rows.withColumn("bucket", F.shiftrightunsigned("h", 52).cast("int"))  # 4,096 ranges of the hash
-    sizes = (docs.select("source", F.shiftrightunsigned(F.xxhash64("doc_id"), 52).cast("int").alias("bucket"),
-                         (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("chars"))
-             .groupBy("source", "bucket").agg(F.sum("chars").alias("chars")))
+    sizes = (docs.select("source", "doc_id", (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("chars"))
+             .groupBy("source", "doc_id").agg(F.sum("chars").alias("chars")).withColumn("h", F.xxhash64("doc_id"))
+             .withColumn("bucket", F.shiftrightunsigned("h", 52).cast("int")))  # 4,096 ranges of the hash
+    totals = sizes.groupBy("source", "bucket").agg(F.sum("chars").alias("chars"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = sizes.select(F.col("source").alias("of"), F.col("bucket").alias("b"),
-                           F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
-    sources = sizes.groupBy(F.col("source").alias("name")).agg(F.sum("chars").alias("chars"))
+    buckets = totals.select(F.col("source").alias("name"), F.col("bucket").alias("b"),
+                            F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
+    sources = totals.groupBy(F.col("source").alias("name")).agg(F.sum("chars").alias("chars"))
     if weights is None:
         sources = sources.withColumn("weight", F.sqrt("chars"))
     else:
         sources = sources.join(weights.select("source", "weight"), F.col("name").eqNullSafe(F.col("source")))
     slots = scheduled_blocks(sources.withColumn("blocks", F.ceil(F.col("chars") / block_chars)))
-    within = Window.partitionBy("source", "bucket").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("inside", F.coalesce(F.sum("chars").over(within), F.lit(0)))
-              .join(buckets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("b")))
-              .withColumn("block", F.floor((F.col("before") + F.col("inside")) / block_chars)))
-    return (placed.join(slots, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number")), "left")
-            .select("row.*", F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot")))
+    within = Window.partitionBy("source", "bucket").orderBy("h", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (sizes.withColumn("inside", F.coalesce(F.sum("chars").over(within), F.lit(0)))
+              .join(buckets, F.col("source").eqNullSafe(F.col("name")) & (F.col("bucket") == F.col("b")))
+              .select("source", "doc_id", F.floor((F.col("before") + F.col("inside")) / block_chars).alias("block")))
+    placed = (blocks.join(slots, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number")), "left")
+              .select("source", "doc_id", "block", "slot"))
+    return (rows.join(placed, F.col("of").eqNullSafe(F.col("source")) & F.col("id").eqNullSafe(F.col("doc_id")))
+            .select("row.*", F.col("block").alias(names[0]), F.col("slot").alias(names[1])))

@@ -131,7 +131,7 @@ def mask_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     Of overlapping spans the one that starts first (then the longest) names the kind, and what
     any of them covers is replaced. Texts without spans stay as they are, NULL included.
     """
-    found = find_personal_data(docs, threshold)
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), threshold)
     ordered = F.array_sort(F.transform("pii_spans", lambda s: F.struct(s["start"], -s["end"], s["end"], s["kind"])))
     merged = F.aggregate(
         ordered, F.array().cast("array<struct<start:int,end:int,kind:string>>"),
@@ -149,5 +149,6 @@ def mask_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.lit("["), F.upper(s["kind"]), F.lit("]")))
     rest = F.substring(text, F.element_at("merged", -1)["end"] + 1, F.length(text))
     masked = F.when(F.size("merged") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
-    out = found.withColumn("merged", F.when(F.size("pii_spans") > 0, merged)).withColumn("text", masked)
-    return out.withColumn("n_chars", F.length("text").cast("long")).drop("pii_spans", "merged")
+    out = found.withColumn("merged", F.when(F.size("pii_spans") > 0, merged)).select("row", masked.alias("masked"))
+    new = {"text": F.col("masked").alias("text"), "n_chars": F.length("masked").cast("long").alias("n_chars")}
+    return out.select(*[new.pop(c, F.col("row")[c].alias(c)) for c in docs.columns], *new.values())

@@ -179,11 +179,12 @@ def _automaton(model: ToxicityModel) -> ahocorasick.Automaton:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1: how likely `text` is labelled toxic. All columns are kept.
 
-    NULL and empty texts get the score of a text without terms. An earlier `toxicity` or
-    `density` column is replaced.
+    NULL and empty texts get the score of a text without terms. An earlier `toxicity` column is
+    replaced.
     """
     score = 1 / (1 + F.exp(-(F.lit(model.intercept) + model.slope * F.col("density"))))
-    return densities(docs.drop("density", "toxicity"), model).withColumn("toxicity", score).drop("density")
+    rows = docs.drop("toxicity").select(F.struct("*").alias("row"), "text")
+    return densities(rows, model).select("row.*", score.alias("toxicity"))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:

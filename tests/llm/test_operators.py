@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from headline_analytics.llm.components import connected_components
 from headline_analytics.llm.dialogues import rotate_perspectives
+from headline_analytics.llm.encoding import TextEncoder
 from headline_analytics.llm.mixing import fair_order, mix_sources
 from headline_analytics.llm.near_duplicates import near_duplicates
 from headline_analytics.llm.near_vectors import near_vectors
@@ -54,6 +55,16 @@ def encoded():
     return [plain.encode(t or "", add_special_tokens=False).ids + [END] for t in _texts()]
 
 
+def test_words_and_marks_of_all_scripts_have_the_ids_of_the_tokenizer():
+    rng = random.Random(8)
+    letters = [chr(c) for c in range(0x41, 0x2FFF) if chr(c).isalpha()]
+    coder, plain = TextEncoder(tokenizer_file()), Tokenizer.from_str(tokenizer_file())
+    texts = ["ALİ, ali. İ. İ,"] + [" ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) + rng.choice([",", ".", "", "!"])
+                                            for _ in range(40)) for _ in range(300)]
+    for text in texts:
+        assert np.frombuffer(coder.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 2**32, 1001, np.uint64).astype(np.uint32).tobytes()
     assert from_planes(to_planes(ids, 100)) == ids and from_planes(to_planes(b"")) == b""
