@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_analytics.llm.membership import parted
 from headline_analytics.llm.mixing import mix_sources
 from headline_analytics.llm.near_duplicates import near_duplicates
 from headline_analytics.llm.packing import pack_documents
@@ -27,13 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below `TOXIC_FROM` with a model learned from the labelled documents."""
     sources = read_table(spark, folder, "documents")
     model = learn_model(training_sample(sources, read_table(spark, folder, "labels")))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    scored = score_toxicity(docs.select(F.struct("*").alias("document"), "text"), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least doc_id of each near-duplicate class, and all others as they are."""
-    classes = near_duplicates(docs, new_run_dir(spark, "near-duplicates"))
-    return docs.join(classes.where("class_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    work = new_run_dir(spark, "near-duplicates")
+    copies = stored(near_duplicates(docs, work).where("class_id <> doc_id").select("doc_id"), f"{work}/copies")
+    possible, others = parted(docs, "doc_id", copies)  # so that only texts that may go are shuffled
+    return others.union(possible.join(copies, "doc_id", "left_anti").select(*docs.columns))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,17 +45,26 @@ def mask_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return mask_personal_data(docs).select(*docs.columns)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column is called so."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def place_in_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with `mix_slot`, their place in the mix."""
-    return mix_sources(docs).select(*[c for c in docs.columns if c != "mix_slot"], "mix_slot")
+    """All documents and, as their last column, their place in the mix."""
+    names = free_name(docs, "mix_block"), free_name(docs, "mix_slot")
+    return mix_sources(docs, names=names).drop(names[0])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents with their token ids; sequences follow `mix_slot` by their sequence_id.
+    """Pieces of documents with their token ids; sequences follow the mix by their sequence_id.
 
     Files are not read in the order in which they were written, so the documents are sorted here.
     """
-    ordered = docs.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", F.xxhash64("doc_id"))
+    slot = docs.columns[-1]
+    ordered = docs.select("doc_id", "text", slot).repartitionByRange(slot).sortWithinPartitions(slot, F.xxhash64("doc_id"))
     return pack_documents(ordered, tokenizer_file(), end_id=1)
 
 
