@@ -11,7 +11,7 @@ _ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_utc(col) -> Column:
-    """Parse an accepted time string to a UTC timestamp; anything else gives NULL.
+    """Parse an accepted time string to a UTC timestamp; anything else gives NULL. Timestamps stay as they are.
 
     Zoneless strings get an explicit 'Z' before the cast, so the result does not depend on
     the session time zone. `try_cast` turns impossible dates (Feb 30, hour 24) into NULL
@@ -19,7 +19,7 @@ def parse_utc(col) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(_TIME_FORM), zoned.try_cast("timestamp"))
+    return F.when(F.typeof(c) == "timestamp", c.try_cast("timestamp")).when(c.rlike(_TIME_FORM), zoned.try_cast("timestamp"))
 
 
 def published_or(col, fallback) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -13,14 +14,14 @@ from headline_analytics.model import score
 from headline_analytics.operators.clean import dedup_titles, first_per_key, keyed_titles, with_title_key
 from headline_analytics.operators.counts import count_by_sentiment
 from headline_analytics.operators.predictions import FEED_COLUMNS, distinct_predictions, with_parsed_times
+from headline_analytics.operators.prediction_table import all_predictions, append_predictions, score_new_titles, stored_predictions
 from headline_analytics.operators.snapshots import read_optional
 from headline_analytics.operators.topk import latest_of_days
-from headline_analytics.plans.common import append_predictions, articles, decoded_topic, score_new_titles, sentiment_model
+from headline_analytics.plans.common import articles, decoded_topic, sentiment_model
 from headline_analytics.plans.queue import queued_messages
 from headline_analytics.plans.retraining import serving_model
-from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS, PREDICTION_TABLE_SCHEMA
+from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
 from headline_analytics.sources.providers import parse_responses, parsed_articles
-from headline_analytics.streaming.jobs import INGEST_DAY
 from headline_analytics.tables import new_run_dir, read_table
 
 HEADLINE = ["title", "source", "url", "published_at"]
@@ -63,6 +64,23 @@ def reconcile_headline_delivery(spark: SparkSession, folder: str) -> DataFrame:
 FEED_TIES = ("url", "title", "source", "published_at")
 
 
+def latest_feed(stored: DataFrame, n: int = 50) -> DataFrame:
+    """The dashboard feed: the `n` newest rows of the predictions table; only its newest days are read."""
+    return latest_of_days(stored, n, ties=FEED_TIES).withColumn("sentiment", sentiment_label("prediction")).select(*FEED_COLUMNS)
+
+
+def write_counts(stored: DataFrame, folder: str) -> None:
+    """Positive and Negative counts of the 200 newest rows."""
+    count_by_sentiment(latest_of_days(stored, 200, ties=FEED_TIES)).write.parquet(folder)
+
+
+def write_reports(stored: DataFrame, folder: str) -> None:
+    """The feed and the recent counts, in a new subfolder named by the time of writing."""
+    run = f"{folder}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    latest_feed(stored).write.parquet(f"{run}/feed")
+    write_counts(stored, f"{run}/counts")
+
+
 def refresh_dashboard(spark: SparkSession, messages: DataFrame, model: PipelineModel, table: str,
                       counts: str) -> DataFrame:
     """Score the messages whose title the predictions table lacks; return the 50 newest rows of the table.
@@ -73,9 +91,9 @@ def refresh_dashboard(spark: SparkSession, messages: DataFrame, model: PipelineM
     firsts = first_per_key(keyed_titles(messages), ["title_key"],
                            [("broker_time", "asc"), ("partition", "asc"), ("offset", "asc")])
     score_new_titles(spark, firsts, model, table)
-    stored = spark.read.schema(f"{PREDICTION_TABLE_SCHEMA}, {INGEST_DAY} date").parquet(table)
-    count_by_sentiment(latest_of_days(stored, 200, ties=FEED_TIES)).write.parquet(counts)
-    return latest_of_days(stored, 50, ties=FEED_TIES).withColumn("sentiment", sentiment_label("prediction")).select(*FEED_COLUMNS)
+    stored = all_predictions(spark, table)
+    write_counts(stored, counts)
+    return latest_feed(stored)
 
 
 def refresh_live_dashboard(spark: SparkSession, folder: str, table: str | None = None,
@@ -86,7 +104,7 @@ def refresh_live_dashboard(spark: SparkSession, folder: str, table: str | None =
     """
     run = new_run_dir(spark, "live_dashboard")
     table = table or f"{run}/predictions"
-    if read_optional(spark, table) is None:
+    if stored_predictions(spark, table) is None:
         log = with_parsed_times(read_table(spark, folder, "prediction_log"))
         append_predictions(with_title_key(log), table)
     model = serving_model(spark, registry or f"{run}/models", lambda: sentiment_model(spark, folder))

@@ -15,7 +15,14 @@ from headline_analytics.operators.counts import merge_counts, sentiment_counts,
 from headline_analytics.operators.features import terms
 from headline_analytics.operators.snapshots import commit_snapshot, read_snapshot
 from headline_analytics.operators.topk import latest_predictions
-from headline_analytics.plans.common import append_predictions, sentiment_model
+from headline_analytics.operators.prediction_table import (
+    INGEST_DAY,
+    append_predictions,
+    data_folder,
+    replace_predictions,
+    stored_predictions,
+)
+from headline_analytics.plans.common import sentiment_model
 from headline_analytics.plans.retraining import serving_model
 from headline_analytics.plans.sql_fragments import DISTINCT_LOG
 from headline_analytics.plans.sql_fragments import parse_utc as sql_utc
@@ -192,22 +199,33 @@ RESCORED_COLUMNS = ["title", "source", "url", "prob", "prediction", "old_predict
 
 
 def rescore_log(spark: SparkSession, log: DataFrame, model, table: str) -> DataFrame:
-    """Score every distinct log row anew and append it to the predictions table `table`.
+    """Score every distinct log row anew and make the results the log's rows in the predictions table `table`.
 
-    The new table has parsed times and two probabilities in every row, whatever was stored;
+    Rows of headlines that the log lacks stay as they are. The new rows have parsed times and two probabilities in every row, whatever was stored;
     the stored class is kept as `old_prediction`.
     """
     rows = (ops.with_parsed_times(ops.distinct_predictions(log)).drop("prob")
             .withColumnRenamed("prediction", "old_prediction"))
-    append_predictions(with_title_key(score(rows, model, "title")), table, extra=["old_prediction"])
-    return spark.read.schema(f"{PREDICTION_TABLE_SCHEMA}, old_prediction int").parquet(table).select(*RESCORED_COLUMNS)
-
-
-def rescore_prediction_log(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
-    """The whole log scored with the model in service in `registry`; without one, a model is fitted and saved first."""
-    run = new_run_dir(spark, "rescored_log")
-    model = serving_model(spark, registry or f"{run}/models", lambda: sentiment_model(spark, folder))
-    return rescore_log(spark, _log(spark, folder), model, f"{run}/predictions")
+    rescored = with_title_key(score(rows, model, "title"))
+    stored = stored_predictions(spark, table)
+    if stored is None:
+        append_predictions(rescored, table, extra=["old_prediction"])
+    else:
+        logged = with_title_key(log).select(F.coalesce("title_key", F.lit("")).alias("key")).distinct()
+        others = stored.join(logged, F.coalesce("title_key", F.lit("")) == F.col("key"), "left_anti")
+        replace_predictions(rescored.unionByName(others.drop(INGEST_DAY), allowMissingColumns=True), table, extra=["old_prediction"])
+    written = spark.read.schema(f"{PREDICTION_TABLE_SCHEMA}, old_prediction int").parquet(data_folder(spark, table))
+    return written.select(*RESCORED_COLUMNS)
+
+
+def rescore_prediction_log(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """The whole log scored into `<base>/predictions` with the model in service; without one, a model is fitted and saved first.
+
+    With the `base` of the headline service the results replace the log's rows in the table of the dashboards.
+    """
+    base = base or new_run_dir(spark, "rescored_log")
+    model = serving_model(spark, f"{base}/models", lambda: sentiment_model(spark, folder))
+    return rescore_log(spark, _log(spark, folder), model, f"{base}/predictions")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

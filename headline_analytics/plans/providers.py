@@ -11,9 +11,10 @@ from pyspark.sql.utils import AnalysisException
 
 from headline_analytics.model import score
 from headline_analytics.operators import clean
+from headline_analytics.operators.prediction_table import score_new_titles
 from headline_analytics.operators.snapshots import commit_snapshot, read_optional, read_sidecar, read_snapshot
 from headline_analytics.operators.topk import newest_articles as newest
-from headline_analytics.plans.common import articles, score_new_titles, sentiment_model
+from headline_analytics.plans.common import articles, sentiment_model
 from headline_analytics.plans.sql_fragments import articles_cte, first_per_title, strip as sql_strip
 from headline_analytics.sources import providers as prov
 from headline_analytics.sources.predictions import read_scored_titles

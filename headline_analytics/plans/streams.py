@@ -2,7 +2,8 @@
 
 Each job streams a stored table (new Parquet files landing beside it would be picked up
 as further micro-batches), drains it with an availableNow trigger into tables below a
-fresh run folder of the shared work folder, and returns the resulting table.
+run folder of the shared work folder, and returns the resulting table. The scoring jobs take the
+folder of an earlier run and go on from there.
 """
 
 from __future__ import annotations
@@ -11,20 +12,30 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headline_analytics.operators.prediction_table import all_predictions
 from headline_analytics.plans.common import sentiment_model
-from headline_analytics.sources.predictions import read_scored_titles
+from headline_analytics.plans.retraining import serving_model
+from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
 from headline_analytics.streaming import jobs
+from headline_analytics.streaming.service import follow, record_headlines, response_headlines
 from headline_analytics.streaming.sinks import read_changelog, run_to_end
 from headline_analytics.tables import new_run_dir, stream_table
 
 
-def stream_score_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the topic, drop blank and seen titles, score and append to a predictions table."""
-    run = new_run_dir(spark, "stream_score_topic")
-    model = sentiment_model(spark, folder)
-    run_to_end(jobs.score_topic(stream_table(spark, folder, "topic_records"), model,
-                                f"{run}/predictions", f"{run}/checkpoint"))
-    return read_scored_titles(spark, f"{run}/predictions")
+def _score_into_table(spark: SparkSession, folder: str, name: str, headlines, base: str | None) -> DataFrame:
+    base = base or new_run_dir(spark, f"score_{name}")
+    model = serving_model(spark, f"{base}/models", lambda: sentiment_model(spark, folder))
+    run_to_end(follow(stream_table(spark, folder, name), headlines, model, f"{base}/predictions", f"{base}/sources/{name}"))
+    return all_predictions(spark, f"{base}/predictions").select(*PREDICTION_TABLE_COLUMNS)
+
+
+def stream_score_topic(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Decode the topic's new records, drop blank and known titles, score and append to `<base>/predictions`.
+
+    With the `base` of the headline service it feeds the table of the dashboards, goes on where
+    the service stopped and uses the model in service.
+    """
+    return _score_into_table(spark, folder, "topic_records", record_headlines, base)
 
 
 def stream_score_topic_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,16 +90,9 @@ def windowed_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
         .select("window_start", "window_end", "sentiment", "cnt")
 
 
-def stream_score_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue mode over landed responses: normalise, drop blank and seen titles, score, append."""
-    run = new_run_dir(spark, "stream_score_landed_responses")
-    model = sentiment_model(spark, folder)
-    scoring, quarantine = jobs.score_landed_responses(
-        stream_table(spark, folder, "provider_responses"), model,
-        f"{run}/predictions", f"{run}/checkpoint", f"{run}/quarantine", f"{run}/quarantine_checkpoint")
-    run_to_end(scoring)
-    run_to_end(quarantine)
-    return read_scored_titles(spark, f"{run}/predictions")
+def stream_score_landed_responses(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """As `stream_score_topic`, over newly landed provider responses; bodies that are not JSON objects are set aside."""
+    return _score_into_table(spark, folder, "provider_responses", response_headlines, base)
 
 
 def stream_quarantine_topic(spark: SparkSession, folder: str) -> DataFrame:

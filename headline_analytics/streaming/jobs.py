@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headline_analytics.functions.labels import sentiment_label
 from headline_analytics.functions.messages import decode_utf8
 from headline_analytics.functions.times import parse_utc, utc_day
+from headline_analytics.operators.prediction_table import INGEST_DAY
 from headline_analytics.operators.snapshots import read_optional
 from headline_analytics.sources.messages import decode_records, rejection_reasons
 from headline_analytics.sources.predictions import PREDICTION_TABLE_COLUMNS
@@ -24,10 +25,6 @@ from headline_analytics.sources.providers import normalize_articles, parse_respo
 from headline_analytics.streaming import operators as ops
 from headline_analytics.streaming.sinks import append_table, upsert_changelog, with_trigger
 
-# Prediction tables are partitioned by the UTC day of ingestion, so newest-first reports read
-# only the newest partitions (see operators.topk.latest_in_newest_days).
-INGEST_DAY = "ingest_day"
-
 
 def score_topic(records: DataFrame, model: PipelineModel, table: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import diff, duck, duck_rows, spark_rows, table_dir
 
-MODULES = ["prediction_log", "corpus", "providers", "queue", "topic"]
+MODULES = ["prediction_log", "corpus", "providers", "queue", "topic", "review"]
 CASES = []
 for _m in MODULES:
     _mod = importlib.import_module(f"headline_analytics.plans.{_m}")
