@@ -1,6 +1,6 @@
 """Approximate nearest neighbours: greedy search on a neighbour graph.
 
-Vectors are dealt to parts of bounded size, each with its own graph. Every part is searched for
+Vectors are dealt to parts of similar length and bounded size, each with its own graph. Every part is searched for
 every query, starting from spread-out vectors and following the neighbours of the nearest
 seen so far; the best of all parts are merged. Inner products of the vectors found are then
 taken in double precision.
@@ -25,7 +25,8 @@ NEIGHBOURS = 32
 ROUNDS = 3
 BEAM = 128
 STEP = 4
-ENTRIES = 64
+ENTRIES = 256
+LENGTHS_APART = 16.0
 
 
 def two_way(lists: list[np.ndarray], most: int) -> np.ndarray:
@@ -87,12 +88,15 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int, work: str) ->
     """
     rows = vectors.where(usable(F.col("vector"))).select(F.col("id").cast("long"), "vector")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest"),
-                      F.count_if(F.expr(is_query)).alias("queries")).first()
-    parts, blocks = max(1, -(-totals.n // PART_SIZE)), max(1, -(-totals.queries // QUERY_BLOCK))
-    size = F.size("vector").cast("string")
-    part = F.concat_ws("/", size, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("string"))
-    packed = stored(packed_vectors(rows.withColumn("part", part), totals.longest), f"{work}/vectors")
+    totals = rows.agg(F.max(length).alias("longest"), F.count_if(F.expr(is_query)).alias("queries")).first()
+    blocks = max(1, -(-totals.queries // QUERY_BLOCK))
+    # Beside far longer vectors all others look alike, so vectors are grouped by their order of length.
+    band = F.floor(F.log(LENGTHS_APART, F.lit(totals.longest or 1.0) / length)).cast("int")
+    rows = rows.withColumn("size", F.size("vector")).withColumn("band", band)
+    bands = F.broadcast(rows.groupBy("size", "band").agg(  # at most one row for each length and order of length
+        F.max(length).alias("longest"), F.ceil(F.count(F.lit(1)) / PART_SIZE).cast("int").alias("parts")))
+    part = F.concat_ws("/", "size", "band", F.pmod(F.xxhash64("id"), "parts"))
+    packed = stored(packed_vectors(rows.join(bands, ["size", "band"]).withColumn("part", part), "longest"), f"{work}/vectors")
     graph = first_graph(packed, NEIGHBOURS, work)
     for i in range(1, ROUNDS + 1):
         graph = refine_graph(packed, graph, NEIGHBOURS, f"{work}/round-{i}")
@@ -126,9 +130,10 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int, work: str) ->
 
     nodes = packed.join(graph, "id", "left").select(
         "part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(False).alias("asked"), "id", "unit", "exact", "near")
-    queries = packed.where(F.expr(is_query)).select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)),
-                              lambda p: F.concat_ws("/", F.split_part("part", F.lit("/"), F.lit(1)), p.cast("string")))).alias("part"),
+    searched = F.broadcast(bands.select("size", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.concat_ws("/", "size", "band", p))).alias("other")))
+    queries = packed.where(F.expr(is_query)).join(searched, F.split_part("part", F.lit("/"), F.lit(1)).cast("int") == F.col("size")).select(
+        F.col("other").alias("part"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), F.lit(True).alias("asked"), "id", "unit", "exact",
         F.lit(None).cast("binary").alias("near"))
     key = ["part", "block"]
