@@ -70,14 +70,14 @@ def _family(vectors: DataFrame) -> Column:
     return F.col("family" if "family" in vectors.columns else "id").alias("family")
 
 
-def _first_lists(vectors: DataFrame, k: int) -> DataFrame:
-    """Neighbours by brute force inside small blocks, twice with different planes."""
+def _first_lists(vectors: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Neighbours by brute force inside small blocks, twice with different planes; each seed has its own."""
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = []
             for unit in batch["unit"].to_pylist():
                 x = np.frombuffer(unit, np.float32)
-                planes = np.random.default_rng(len(x)).standard_normal((40, len(x)), np.float32)
+                planes = np.random.default_rng([len(x), seed]).standard_normal((40, len(x)), np.float32)
                 bits = planes @ x > 0
                 codes.append([int(bits[:20] @ (1 << np.arange(20))), int(bits[20:] @ (1 << np.arange(20)))])
             yield batch.select(["id", "part"]).append_column("codes", pa.array(codes, pa.list_(pa.int32())))
@@ -181,6 +181,11 @@ def first_graph(vectors: DataFrame, k: int, work: str) -> DataFrame:
     return stored(_merged(_first_lists(vectors, k), k), f"{work}/round-0")
 
 
+def widen_graph(vectors: DataFrame, graph: DataFrame, k: int, path: str, seed: int) -> DataFrame:
+    """The graph with room for k neighbours a vector and those found between new planes, written to `path`."""
+    return stored(_merged(graph.unionByName(_first_lists(vectors, k, seed)), k), path)
+
+
 def refine_graph(vectors: DataFrame, graph: DataFrame, k: int, path: str, paths: DataFrame | None = None) -> DataFrame:
     """The graph after one more round, written to `path`; `paths` are further lists to follow."""
     return stored(_refined(vectors, graph, k, paths), path)

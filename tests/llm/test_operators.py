@@ -259,6 +259,22 @@ def test_near_vectors_link_tight_groups_with_each_other(spark, work):
     assert all(found[i] == (79, 0) for i in range(80))
 
 
+def test_near_vectors_find_rare_links_and_count_copies(spark, work):
+    """Made-up vectors: 20 linked pairs among thousands without links, and one vector 3,000 times."""
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((12_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((20, 32))
+    aside -= (aside * x[:20]).sum(axis=1, keepdims=True) * x[:20]
+    x[100:120] = 0.94 * x[:20] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    x[9000:] = x[100]
+    frame = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "id long, label int, vector array<double>")
+    found = {r.id: (r.n_links, r.component_id) for r in near_vectors(frame, work).collect()}
+    assert found[0] == (3001, 0) and found[100] == found[9000] == found[11_999] == (3001, 0)
+    assert sum(found[i] == found[100 + i] == (1, i) for i in range(1, 20)) >= 18
+    assert sum(n > 0 for n, _ in found.values()) <= 3002 + 38
+
+
 def test_vector_search_finds_nine_in_ten(vectors, work):
     frame, rows = vectors
     x = {i: np.array(v) for i, _, v in rows if i < 700 or i == 703}
