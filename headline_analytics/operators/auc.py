@@ -13,6 +13,22 @@ AUC_SCHEMA = T.StructType([
 ])
 
 
+def _measured(scored: DataFrame, score_col: str, label_col: str) -> tuple[int, int, float | None]:
+    """Rows per label and the AUC, from one pass over `scored` that counts its distinct scores."""
+    counts = (scored.groupBy(F.col(score_col).cast("double").alias("score"), F.col(label_col).cast("double").alias("label"))
+              .agg(F.count(F.lit(1)).alias("n"))).where("label IN (0, 1)").withColumn("weight", F.col("n").cast("double")).persist()
+    try:
+        sizes = {r.label: r.n for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+        n_pos, n_neg = sizes.get(1.0, 0), sizes.get(0.0, 0)
+        if not n_pos or not n_neg:
+            return n_pos, n_neg, None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", weightCol="weight",
+                                                  metricName="areaUnderROC", numBins=0)
+        return n_pos, n_neg, float(evaluator.evaluate(counts))
+    finally:
+        counts.unpersist()
+
+
 def exact_auc(scored: DataFrame, score_col: str, label_col: str) -> float | None:
     """ROC AUC of a score against a 0/1 label, tied scores counting one half.
 
@@ -20,19 +36,10 @@ def exact_auc(scored: DataFrame, score_col: str, label_col: str) -> float | None
     integrates the full ROC curve, which equals the rank-sum statistic. NULL when a class
     is empty.
     """
-    counts = scored.agg(F.sum(F.col(label_col)).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    if not counts.n or counts.p in (None, 0) or counts.p == counts.n:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
-                                              metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(scored.select(F.col(score_col).cast("double").alias("_score"),
-                                                  F.col(label_col).cast("double").alias("_label"))))
+    return _measured(scored, score_col, label_col)[2]
 
 
 def area_under_roc(spark: SparkSession, scored: DataFrame, score_col: str = "score",
                    label_col: str = "label") -> DataFrame:
     """One row: n_pos, n_neg and the exact AUC (NULL when either class is empty)."""
-    counts = scored.agg(F.count(F.when(F.col(label_col) == 1, 1)).alias("n_pos"),
-                        F.count(F.when(F.col(label_col) == 0, 1)).alias("n_neg")).first()
-    auc = exact_auc(scored, score_col, label_col) if counts.n_pos and counts.n_neg else None
-    return spark.createDataFrame([(counts.n_pos, counts.n_neg, auc)], AUC_SCHEMA)
+    return spark.createDataFrame([_measured(scored, score_col, label_col)], AUC_SCHEMA)
