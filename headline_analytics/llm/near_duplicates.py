@@ -5,21 +5,22 @@ Two documents are linked if the Jaccard similarity of their sets of five-word ru
 of many hashes, its tokens; a path starts at a run's root and at each step follows the few
 tokens that a hash of path and token picks, so that similar sets share paths and others part.
 Sets at the end of one path form a bucket. Each run finds a similar pair with a known
-chance, and runs are repeated until the target recall is met.
+chance, and runs are repeated until less than one pair in ten million is missed.
 
-Documents with equal sets count as one. Buckets are joined to groups where a sketch of the
-sets agrees, and each group is compared by brute force on the full sets, in blocks, so that
+Documents with equal sets count as one. All members of a bucket are compared by a sketch of
+their sets, and those that agree are joined to groups. Each group is compared by brute force on
+the full sets. Both comparisons go in blocks, so that no task holds a large bucket or group, and
 links are counted without ever being listed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_analytics.llm.components import connected_components
@@ -30,7 +31,9 @@ from headline_analytics.llm.stages import stored
 WORDS = 5
 TOKENS = 64
 DEPTH = 3
-BLOCK = 256
+BLOCK = 256  # full sets
+SKETCH_BLOCK = 2048
+ROWS_OUT = 10_000
 SIGNED_SCHEMA = "doc_id long, set_a long, set_b long, sketch binary, buckets array<long>"
 MULTIPLIERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 PLACES = mixed(np.arange(1000, 1000 + TOKENS, dtype=np.uint64))
@@ -48,10 +51,17 @@ def ngram_set(text: str | None, words: int = WORDS) -> np.ndarray:
 
 def runs_needed(similarity: float, recall: float, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold has met with the given probability."""
-    missed = 0.0  # each shared token is followed with chance 1 / (similarity * TOKENS)
-    for _ in range(depth):
-        missed = math.exp(missed - 1)
-    return math.ceil(math.log(1 - recall) / math.log(missed))
+    agreeing = np.arange(TOKENS + 1)  # tokens that the pair has in common: a binomial number
+    chance = np.array([math.comb(TOKENS, int(n)) * similarity**n * (1 - similarity)**(TOKENS - n) for n in agreeing])
+    missed = np.zeros(TOKENS + 1)
+    for _ in range(depth):  # each common token is followed with chance 1 / (similarity * TOKENS)
+        missed = (1 - (1 - missed) / (similarity * TOKENS))**agreeing
+    if chance[0] > 1 - recall:  # nothing in common, so that no run helps
+        raise ValueError(f"{TOKENS} tokens cannot find pairs of similarity {similarity} with probability {recall}")
+    runs = 1
+    while chance @ missed**runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def chosen_paths(tokens: np.ndarray, similarity: float, runs: int, depth: int = DEPTH) -> np.ndarray:
@@ -61,7 +71,7 @@ def chosen_paths(tokens: np.ndarray, similarity: float, runs: int, depth: int =
     for _ in range(depth):
         at, token = np.nonzero(mixed(nodes[:, None] ^ tokens) < limit)
         nodes = mixed(nodes[at] * np.uint64(3) + tokens[token])
-    return nodes
+    return np.unique(nodes)
 
 
 def _signed(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
@@ -78,7 +88,7 @@ def _signed(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
                     least = np.minimum(least, (MULTIPLIERS[:, None] * grams[at:at + 4096]).min(axis=1))
                 tokens = mixed(least ^ PLACES)
                 keys = [int(np.add.reduce(mixed(grams ^ np.uint64(b)))) for b in BASES]
-                out.append((doc_id, *np.array(keys, np.uint64).view(np.int64), (tokens >> np.uint64(32)).astype(np.uint32).tobytes(),
+                out.append((doc_id, *np.array(keys, np.uint64).view(np.int64), (tokens >> np.uint64(56)).astype(np.uint8).tobytes(),
                             chosen_paths(tokens, similarity, runs).view(np.int64)))
             c = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_pydict({
@@ -87,13 +97,67 @@ def _signed(docs: DataFrame, similarity: float, runs: int) -> DataFrame:
     return docs.mapInArrow(rows, SIGNED_SCHEMA)
 
 
-def _alike(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose sketches agree in at least the given share of tokens."""
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paired_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of each family once for every pair of blocks that their block is in."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (rows.select("family", "block", "doc_id", "content", other.alias("other"))
+            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "doc_id", "content"))
+
+
+def _compared(rows: DataFrame, compare: Callable[[list[tuple]], list[tuple]], names: list[str]) -> DataFrame:
+    """What `compare` finds among the rows of each pair of blocks, as columns of whole numbers."""
+    key = ["family", "low", "high"]
+
+    def batch_of(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        held: list[tuple] = []
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= least))
-    return pairs.select("a", "b", "x", "y").mapInArrow(kept, "a long, b long")
+            for row in zip(*(batch[c].to_pylist() for c in (*key, "block", "doc_id", "content"))):
+                if held and held[0][:3] != row[:3]:
+                    out += compare(held)
+                    held = []
+                    if len(out) >= ROWS_OUT:
+                        yield batch_of(out)
+                        out = []
+                held.append(row)
+        yield batch_of(out + (compare(held) if held else []))
+
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(found, ", ".join(f"{n} long" for n in names))
+
+
+def tied(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of rows that agree in at least the given share of tokens, enough to tie together all that do."""
+    pairs, left = [], np.arange(len(sketches))
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            agrees = (sketches[left] == sketches[at]).mean(axis=1) >= least
+            pairs += [(int(at), int(n)) for n in left[agrees]]
+            reached += left[agrees].tolist()
+            left = left[~agrees]
+    return pairs
+
+
+def _alike(signed: DataFrame, firsts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that tie together all documents of a bucket whose sketches agree."""
+    def compare(group: list[tuple]) -> list[tuple]:
+        sketches = np.frombuffer(b"".join(g[5] for g in group), np.uint8).reshape(-1, TOKENS)
+        return [(group[a][4], group[b][4]) for a, b in tied(sketches, least)]
+
+    bucket = Window.partitionBy("bucket")
+    members = firsts.select(F.explode("buckets").alias("bucket"), "doc_id").select(
+        "doc_id", F.count(F.lit(1)).over(bucket).alias("size"), F.bit_xor(F.xxhash64("doc_id")).over(bucket).alias("family"))
+    # Similar documents meet in many buckets; those with the same members count as one.
+    members = members.where("size > 1").distinct().withColumn("blocks", F.ceil(F.col("size") / SKETCH_BLOCK).cast("int"))
+    rows = (members.join(signed.select("doc_id", F.col("sketch").alias("content")), "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")))
+    return _compared(_paired_blocks(rows), compare, ["a", "b"])
 
 
 def _sets(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -101,14 +165,11 @@ def _sets(docs: DataFrame, places: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([ngram_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())
-            yield batch.drop_columns(["text"]).append_column("grams", sets)
-    schema = "doc_id long, family long, block int, blocks int, grams binary"
+            yield batch.drop_columns(["text"]).append_column("content", sets)
+    schema = "doc_id long, family long, block int, blocks int, content binary"
     grouped, _ = parted(docs, "doc_id", places)  # so that the texts of all other documents stay where they are
     sets = grouped.join(places, "doc_id").select("doc_id", "family", "block", "blocks", "text").mapInArrow(rows, schema)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (sets.select("doc_id", "family", "block", "grams", other.alias("other"))
-            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "block", "doc_id", "grams"))
+    return _paired_blocks(sets)
 
 
 def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -133,7 +194,7 @@ def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Per document and pair of blocks: how many links it has there, and the least document they lead to."""
-    def compared(group: list[tuple]) -> list[tuple]:
+    def compare(group: list[tuple]) -> list[tuple]:
         ids, blocks = np.array([g[4] for g in group]), np.array([g[3] for g in group])
         found = similar([np.frombuffer(g[5], np.uint64) for g in group], threshold)
         if group[0][1] != group[0][2]:
@@ -147,30 +208,10 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
         degree = found.sum(axis=1)
         return [(int(i), int(n), int(r)) for i, n, r in zip(ids, degree, root) if n]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple] = []
-        held: list[tuple] = []
-
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "links", "root"])
-
-        for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in ("family", "low", "high", "block", "doc_id", "grams"))):
-                if held and held[0][:3] != row[:3]:
-                    out += compared(held)
-                    held = []
-                held.append(row)
-            yield batch_of(out)
-            out = []
-        if held:
-            yield batch_of(compared(held))
-
-    key = ["family", "low", "high"]
-    return sets.repartition(*key).sortWithinPartitions(*key).mapInArrow(rows, "doc_id long, links long, root long")
+    return _compared(sets, compare, ["doc_id", "links", "root"])
 
 
-def near_duplicates(docs: DataFrame, work: str, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def near_duplicates(docs: DataFrame, work: str, similarity: float = 0.8, recall: float = 1 - 1e-7) -> DataFrame:
     """The class of every document: doc_id, class_id, n_links and n_copies.
 
     Reads doc_id (the unique key) and text. `class_id` is the least doc_id that links lead to,
@@ -187,16 +228,7 @@ def near_duplicates(docs: DataFrame, work: str, similarity: float = 0.8, recall:
                    f"{work}/texts")
     firsts = signed.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
 
-    members = firsts.select(F.explode("buckets").alias("bucket"), "doc_id")
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    # A bucket of any size gives two pairs per member: with its least and its greatest document.
-    pairs = (members.join(stored(ends, f"{work}/buckets"), "bucket")
-             .select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).where("a <> b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    sketches = firsts.select("doc_id", "sketch")
-    pairs = (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a")
-             .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b"))
-    families = connected_components(_alike(pairs, similarity - 0.3), f"{work}/families")
+    families = connected_components(_alike(signed, firsts, similarity - 0.3), f"{work}/families")
 
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     places = stored(families.join(sizes, "component").select(

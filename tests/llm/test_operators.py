@@ -13,7 +13,7 @@ from headline_analytics.llm.components import connected_components
 from headline_analytics.llm.dialogues import rotate_perspectives
 from headline_analytics.llm.encoding import TextEncoder
 from headline_analytics.llm.mixing import fair_order, mix_sources
-from headline_analytics.llm.near_duplicates import near_duplicates
+from headline_analytics.llm.near_duplicates import near_duplicates, tied
 from headline_analytics.llm.near_vectors import near_vectors
 from headline_analytics.llm.packing import best_cuts, pack_documents
 from headline_analytics.llm.personal_data import find_personal_data, mask_personal_data
@@ -221,6 +221,24 @@ def test_near_duplicates_equal_all_pairs(docs, work):
         assert (row.n_links, row.class_id) == (len(linked), least)
 
 
+def test_near_duplicates_at_the_threshold_among_texts_that_share_a_passage(spark, work):
+    """Made-up texts of 180 word runs; four changed words leave 160 of 200, a similarity of exactly 0.8."""
+    rng = random.Random(11)
+    some = lambda n: ["w%d" % rng.randrange(10**6) for _ in range(n)]
+    passage, rows = some(70), []
+    for i in range(500):
+        words = passage + some(114)
+        changed = [f"new{k}" if k in (80, 100, 120, 140) else w for k, w in enumerate(words)]
+        rows += [(i, " ".join(words)), (999 - i, " ".join(changed))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), work).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(i, min(i, 999 - i), 1) for i in range(1000)]
+
+
+def test_ties_join_all_rows_that_agree_directly_or_through_others():
+    sketches = np.array([[1, 1, 1, 1], [9, 9, 9, 9], [1, 1, 2, 2], [9, 9, 8, 8], [3, 3, 2, 2], [5, 5, 5, 5]], np.uint8)
+    assert sorted(tied(sketches, 0.5)) == [(0, 2), (1, 3), (2, 4)]
+
+
 def test_components_of_a_long_chain(spark, work):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7)], "x long, y long")
     assert {r.id: r.component for r in connected_components(links, work).collect()} == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50}
